@@ -2,26 +2,29 @@
 
 Tests run it over the same input tables, registered as views under their
 names, and compare the result with the Spark query. A query's file holds
-its final SELECT and may start with further definitions; it is appended to
-the shared definitions of ``current_records.sql`` unless it stands alone.
+its final SELECT and may start with further definitions (``, name AS (...)``).
+It is appended to a file of shared definitions: ``current_records.sql`` by
+default, or the one a ``-- shared: <name>`` line names.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
 SHARED = "current_records"
+SHARED_FILES = ("current_records", "factory_calendar_rows")
+_DIRECTIVE = re.compile(r"^--\s*shared:\s*(\w+)\s*$", re.MULTILINE)
 
 
 def reference_sql(name: str, folder: Path = HERE) -> str:
     """The complete statement of query ``name``."""
     body = (folder / f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith(("SELECT", "WITH")):
-        return body
-    shared = (folder / f"{SHARED}.sql").read_text()
+    m = _DIRECTIVE.search(body)
+    shared = (folder / f"{m.group(1) if m else SHARED}.sql").read_text()
     return f"WITH {shared.rstrip()}\n{body}"
 
 
 def available(folder: Path = HERE) -> list[str]:
-    return sorted(p.stem for p in folder.glob("*.sql") if p.stem != SHARED)
+    return sorted(p.stem for p in folder.glob("*.sql") if p.stem not in SHARED_FILES)
