@@ -10,11 +10,9 @@ from demand_mart.functions.joins import broadcast_if_small
 from demand_mart.operators.records import daily_rows
 from demand_mart.schemas import RUN_PARTITION, WEEKLY_RUN
 
-_EPOCH = F.lit(NO_MARK).cast("timestamp_ntz")
-
-
 def _micros(c) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", _EPOCH, c)
+    """Microseconds since 1900-01-01 of a wall-clock time, for range frames."""
+    return F.timestamp_diff("MICROSECOND", F.lit(NO_MARK).cast("timestamp_ntz"), c)
 
 
 def late_arriving_runs(typed: DataFrame, marks: DataFrame) -> DataFrame:
