@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 SMALL_ROWS = 500_000
 
 
+def small_table(df: DataFrame) -> DataFrame:
+    """Compute a small derived table (run lists, partition days) once and keep it in memory.
+
+    Later joins and size checks reuse the cached rows instead of re-running
+    the aggregate; the lineage stays, so a lost executor only recomputes it.
+    """
+    df = df.cache()
+    df.count()
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
@@ -18,3 +29,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows read from fewer files than cores over all cores before heavy row work.
+
+    A large input consists of many files, one or more splits each, and is
+    returned unchanged, so its raw rows are never shuffled. Only an input of
+    a few files (a small table with a few large row groups) is repartitioned.
+    The check lists the input files and runs nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import OPENING_WEEK, iso_week, join_key, pad_code
-from demand_mart.functions.joins import broadcast_if_small
+from demand_mart.functions.joins import broadcast_if_small, small_table
 from demand_mart.operators import records as rec
 from demand_mart.operators.runs import comparison_links, comparison_runs, sy_runs
 from demand_mart.schemas import (
@@ -85,11 +85,15 @@ def carrier_runs(tables: DemandTables) -> DataFrame:
 
 
 def weekly_sums(daily: DataFrame) -> DataFrame:
-    """Daily quantities rolled up to ISO weeks per carrier run (valid run times only)."""
+    """Daily quantities rolled up to ISO weeks per carrier run (valid run times only).
+
+    The aggregate is partial on the map side, so a carrier run's 217 days
+    leave each task as about 32 weekly rows.
+    """
     return (daily.where(F.col("run_ts").isNotNull())
                  .withColumn("week", iso_week("demand_date"))
-                 .groupBy("carrier_run_id", *RUN, "run_stamp", "week")
-                 .agg(*[F.sum(F.col(q).cast("long")).alias(q) for q in QUANTITIES]))
+                  .groupBy("carrier_run_id", *RUN, "run_stamp", "week")
+                  .agg(*[F.sum(F.col(q).cast("long")).alias(q) for q in QUANTITIES]))
 
 
 def weekly_detail(tables: DemandTables, runs: DataFrame | None = None,
@@ -255,20 +259,21 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
     """
     if targets is None:
         targets = sy_runs(tables.headers).select("plant", "run_ts")
-    targets = broadcast_if_small(targets.select("plant", "run_ts").distinct())
+    targets = targets.select("plant", "run_ts").distinct()
     links = comparison_links(comparison_runs(tables.headers, targets))
-    role_runs = broadcast_if_small(
+    role_runs = small_table(
         links.select("plant", F.col("run_ts").alias("target_ts"), "role",
                      F.col("cmp_type").alias("run_type"), F.col("cmp_ts").alias("run_ts"))
              .unionByName(targets.select("plant", F.col("run_ts").alias("target_ts"),
                                          F.lit("own").alias("role"),
                                          F.lit(WEEKLY_RUN).alias("run_type"), "run_ts")))
+    role_runs = broadcast_if_small(role_runs)
 
     # Every run any target needs, each tagged with the target it serves and its role.
     needed = role_runs.select(*RUN).distinct()
     cruns = carrier_runs(tables)
     detail = weekly_detail(tables, needed, cruns).withColumn("_opening", F.lit(False))
-    opening = opening_detail(tables, cruns).join(F.broadcast(needed), list(RUN), "left_semi")
+    opening = opening_detail(tables, cruns).join(broadcast_if_small(needed), list(RUN), "left_semi")
     contributions = (detail.unionByName(opening.withColumn("_opening", F.lit(True)))
                            .join(role_runs, list(RUN)))
 

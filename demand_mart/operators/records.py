@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demand_mart.functions.columns import (
     START_FORMAT, join_key, load_date, pad_code, parse_date, parse_number, parse_wallclock,
 )
-from demand_mart.functions.joins import broadcast_if_small
+from demand_mart.functions.joins import broadcast_if_small, small_table, spread
 from demand_mart.schemas import (
     CARRIER_COLUMNS, CUMULATIVES, DAILY_COLUMNS, FIELD_WIDTH, HEADER_COLUMNS, HORIZON_DAYS,
     IDENTITY, LEAD_TIMES, LIMITS, MEASURES, PAYLOAD_LENGTH, RUN_PARTITION, RUN_TYPES, SLOT_WIDTH,
@@ -71,7 +71,7 @@ def current_records(typed: DataFrame) -> DataFrame:
     records themselves are never shuffled for it.
     """
     keyed = typed.withColumn("load_date", load_date())
-    latest = keyed.groupBy(*RUN_PARTITION).agg(F.max("load_date").alias("load_date"))
+    latest = small_table(keyed.groupBy(*RUN_PARTITION).agg(F.max("load_date").alias("load_date")))
     return keyed.join(broadcast_if_small(latest), [*RUN_PARTITION, "load_date"], "left_semi")
 
 
@@ -87,10 +87,24 @@ def payload_slots(payload: Column) -> Column:
     return F.regexp_extract_all(padded, F.lit(f"(?s)(.{{{SLOT_WIDTH}}})"), F.lit(1))
 
 
-def slot_quantities(slot: Column) -> dict[str, Column]:
+def all_digits(payload: Column) -> Column:
+    """True for a full payload of digits only, the common case of a clean delivery.
+
+    Every field of such a payload is a plain unsigned number, so it can be
+    read with a cast alone; other payloads take the strict per-field check.
+    """
+    return F.coalesce(payload.rlike(f"^[0-9]{{{PAYLOAD_LENGTH}}}$"), F.lit(False))
+
+
+def read_field(text: Column, clean: Column) -> Column:
+    """A 7-character field as a number: a cast for clean payloads, else the strict rule."""
+    return F.when(clean, text.try_cast("int")).otherwise(parse_number(text))
+
+
+def slot_quantities(slot: Column, clean: Column) -> dict[str, Column]:
     """The four quantities of one day slot: RA, EP, ZP8, WE."""
     return {
-        f"qty_{m}": parse_number(F.substring(slot, i * FIELD_WIDTH + 1, FIELD_WIDTH))
+        f"qty_{m}": read_field(F.substring(slot, i * FIELD_WIDTH + 1, FIELD_WIDTH), clean)
         for i, m in enumerate(MEASURES)
     }
 
@@ -100,14 +114,19 @@ def daily_rows(typed: DataFrame, keep=()) -> DataFrame:
 
     ``keep`` names the record columns carried to every day.
     """
-    exploded = typed.select(
-        *keep, "start_date",
-        F.posexplode(payload_slots(F.col("payload"))).alias("day", "slot"),
+    # Record-level values are projected before the explode: next to a
+    # generator they would be evaluated once per generated day.
+    per_record = spread(typed.select(*keep, "start_date", "payload")).select(
+        *keep, "start_date", all_digits(F.col("payload")).alias("_clean"),
+        payload_slots(F.col("payload")).alias("_slots"),
+    )
+    exploded = per_record.select(
+        *keep, "start_date", "_clean", F.posexplode("_slots").alias("day", "slot"),
     )
     return exploded.select(
         *keep, "day",
         F.date_add("start_date", F.col("day")).alias("demand_date"),
-        *[c.alias(n) for n, c in slot_quantities(F.col("slot")).items()],
+        *[c.alias(n) for n, c in slot_quantities(F.col("slot"), F.col("_clean")).items()],
     )
 
 
