@@ -26,6 +26,7 @@ from demand_mart.plans import jobs as J
 from demand_mart.schemas import CARRIER_SCHEMA
 from demand_mart.sources import fixed_width as FW
 from demand_mart.sources import storage as S
+from demand_mart.streaming import pipelines as ST
 from demand_mart.sources.tables import (
     CALENDAR_LINES, INVENTORY_YEARS, KNOWN_CARRIERS, MART_LOADS, PLAN_RECORDS, PLANT_LINES, read_input,
 )
@@ -478,3 +479,23 @@ def approx_weekly_quantiles(spark, root):
 def approx_top_parts(spark, root):
     return AP.approx_top_parts(M.weekly_demand(Inputs(spark, root).tables()))
 
+
+
+# ---------------------------------------------------------------- streams
+
+def ingest_stream(spark, root):
+    """Stream the landing records of ``root`` into a fresh warehouse; the stored state per partition."""
+    inp = Inputs(spark, root)
+    return ST.ingest_stream(spark, _warehouse(spark, "ingest_stream"), root, inp.known, f"{PLAN_RECORDS}.parquet")
+
+
+def mart_stream(spark, root):
+    """Maintain the mart of every SY run while the landing records of ``root`` stream in."""
+    inp = Inputs(spark, root)
+    return ST.mart_stream(spark, _warehouse(spark, "mart_stream"), root, inp.known, f"{PLAN_RECORDS}.parquet")
+
+
+def control_totals_stream(spark, root):
+    """Running control totals while the landing records of ``root`` stream in."""
+    return ST.control_totals_stream(spark, _warehouse(spark, "control_totals_stream"), root,
+                                    f"{PLAN_RECORDS}.parquet")
