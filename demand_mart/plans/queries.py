@@ -18,6 +18,7 @@ from demand_mart.functions.columns import load_date
 from demand_mart.operators import analytics as A
 from demand_mart.operators import approx as AP
 from demand_mart.operators import deliveries as D
+from demand_mart.operators import learning as L
 from demand_mart.operators import mart as M
 from demand_mart.operators import records as R
 from demand_mart.operators import runs as RU
@@ -499,3 +500,14 @@ def control_totals_stream(spark, root):
     """Running control totals while the landing records of ``root`` stream in."""
     return ST.control_totals_stream(spark, _warehouse(spark, "control_totals_stream"), root,
                                     f"{PLAN_RECORDS}.parquet")
+
+
+# ---------------------------------------------------------------- learning
+
+def forecast_sy_demand(spark, root):
+    return L.forecast_sy_demand(M.mart_weekly_rows(Inputs(spark, root).tables()))
+
+
+def carrier_dropout_risk(spark, root):
+    tables = Inputs(spark, root).tables()
+    return L.carrier_dropout_risk(tables, M.weekly_demand(tables))
