@@ -45,7 +45,7 @@ def same_rows(spark_df, root: str, sql: str) -> tuple[bool, str]:
     dcols, drows = duckdb_rows(root, sql)
     missing = [c for c in cols if c not in dcols]
     if missing:
-        return False, f"reference lacks columns {missing}"
+        return False, f"the SQL lacks columns {missing}"
     want = as_bag(dcols, drows, cols)
     if got == want:
         return True, f"{len(got)} rows"
