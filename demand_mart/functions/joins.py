@@ -20,6 +20,15 @@ def small_table(df: DataFrame) -> DataFrame:
     return df
 
 
+def small_broadcast(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """Cache a small derived table, count it once, and mark it for broadcast when within bound.
+
+    One job computes the rows for both the size check and every later use.
+    """
+    df = df.cache()
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 

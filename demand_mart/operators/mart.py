@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import OPENING_WEEK, iso_week, join_key, pad_code
-from demand_mart.functions.joins import broadcast_if_small, small_table
+from demand_mart.functions.joins import broadcast_if_small, small_broadcast
 from demand_mart.operators import records as rec
 from demand_mart.operators.runs import comparison_links, comparison_runs, sy_runs
 from demand_mart.schemas import (
@@ -106,7 +106,7 @@ def weekly_detail(tables: DemandTables, runs: DataFrame | None = None,
     daily = tables.daily
     cruns = carrier_runs(tables) if cruns is None else cruns
     if runs is not None:
-        small = broadcast_if_small(runs.select(*RUN).distinct())
+        small = small_broadcast(runs.select(*RUN).distinct())
         daily = daily.join(small, list(RUN), "left_semi")
         cruns = cruns.join(small, list(RUN), "left_semi")
     header = cruns.select("carrier_run_id", *RUN, "carrier_id", *ATTRIBUTES, *PARAMS)
@@ -261,19 +261,18 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
         targets = sy_runs(tables.headers).select("plant", "run_ts")
     targets = targets.select("plant", "run_ts").distinct()
     links = comparison_links(comparison_runs(tables.headers, targets))
-    role_runs = small_table(
+    role_runs = small_broadcast(
         links.select("plant", F.col("run_ts").alias("target_ts"), "role",
                      F.col("cmp_type").alias("run_type"), F.col("cmp_ts").alias("run_ts"))
              .unionByName(targets.select("plant", F.col("run_ts").alias("target_ts"),
                                          F.lit("own").alias("role"),
                                          F.lit(WEEKLY_RUN).alias("run_type"), "run_ts")))
-    role_runs = broadcast_if_small(role_runs)
 
     # Every run any target needs, each tagged with the target it serves and its role.
-    needed = role_runs.select(*RUN).distinct()
+    needed = small_broadcast(role_runs.select(*RUN).distinct())
     cruns = carrier_runs(tables)
     detail = weekly_detail(tables, needed, cruns).withColumn("_opening", F.lit(False))
-    opening = opening_detail(tables, cruns).join(broadcast_if_small(needed), list(RUN), "left_semi")
+    opening = opening_detail(tables, cruns).join(needed, list(RUN), "left_semi")
     contributions = (detail.unionByName(opening.withColumn("_opening", F.lit(True)))
                            .join(role_runs, list(RUN)))
 

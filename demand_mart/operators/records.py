@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demand_mart.functions.columns import (
     START_FORMAT, join_key, load_date, pad_code, parse_date, parse_number, parse_wallclock,
 )
-from demand_mart.functions.joins import broadcast_if_small, small_table, spread
+from demand_mart.functions.joins import broadcast_if_small, small_broadcast, spread
 from demand_mart.schemas import (
     CARRIER_COLUMNS, CUMULATIVES, DAILY_COLUMNS, FIELD_WIDTH, HEADER_COLUMNS, HORIZON_DAYS,
     IDENTITY, LEAD_TIMES, LIMITS, MEASURES, PAYLOAD_LENGTH, RUN_PARTITION, RUN_TYPES, SLOT_WIDTH,
@@ -71,8 +71,8 @@ def current_records(typed: DataFrame) -> DataFrame:
     records themselves are never shuffled for it.
     """
     keyed = typed.withColumn("load_date", load_date())
-    latest = small_table(keyed.groupBy(*RUN_PARTITION).agg(F.max("load_date").alias("load_date")))
-    return keyed.join(broadcast_if_small(latest), [*RUN_PARTITION, "load_date"], "left_semi")
+    latest = small_broadcast(keyed.groupBy(*RUN_PARTITION).agg(F.max("load_date").alias("load_date")))
+    return keyed.join(latest, [*RUN_PARTITION, "load_date"], "left_semi")
 
 
 def payload_slots(payload: Column) -> Column:

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import load_date
-from demand_mart.functions.joins import broadcast_if_small
+from demand_mart.functions.joins import broadcast_if_small, small_broadcast
 from demand_mart.operators import mart as M
 from demand_mart.operators import records as R
 from demand_mart.operators import runs as RU
 from demand_mart.operators import workdays as W
 from demand_mart.schemas import (
-    CARRIER_SCHEMA, DAILY_SCHEMA, HEADER_SCHEMA, LOAD_REPORT_SCHEMA, MART_COLUMNS,
+    CARRIER_SCHEMA, DAILY_SCHEMA, HEADER_SCHEMA, MART_COLUMNS,
     MART_LOADS_SCHEMA, MART_PARTITION, MART_SCHEMA, PARTITION_LOG_SCHEMA, QUANTITIES,
     RUN_PARTITION,
 )
@@ -135,10 +135,7 @@ def ingest_days(spark: SparkSession, wh: Warehouse, records: DataFrame, days=Non
     winners_path = wh.scratch("winners")
     _winning_partitions(typed, log).write.parquet(winners_path)
     winners = spark.read.schema(PARTITION_LOG_SCHEMA).parquet(winners_path)
-    if winners.isEmpty():
-        S.remove_own(spark, winners_path)
-        return S.empty_frame(spark, LOAD_REPORT_SCHEMA)
-    rows = typed.join(broadcast_if_small(winners), [*RUN_PARTITION, "load_date"], "left_semi")
+    rows = typed.join(small_broadcast(winners), [*RUN_PARTITION, "load_date"], "left_semi")
 
     found = R.carriers_from_records(typed)
     stored = S.read_or_empty(spark, wh.carriers, CARRIER_SCHEMA)
@@ -149,11 +146,7 @@ def ingest_days(spark: SparkSession, wh: Warehouse, records: DataFrame, days=Non
     new_log = (log.join(winners, list(RUN_PARTITION), "left_anti").unionByName(winners))
     S.replace_table(spark, new_log, wh.partition_log)
 
-    report = _stored_report(spark, wh, winners)
-    out_path = wh.scratch("report")
-    report.write.parquet(out_path)
-    S.remove_own(spark, winners_path)
-    return spark.read.parquet(out_path)
+    return _stored_report(spark, wh, winners)
 
 
 def _stored_report(spark: SparkSession, wh: Warehouse, partitions: DataFrame | None = None) -> DataFrame:
