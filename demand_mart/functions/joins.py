@@ -49,4 +49,7 @@ def spread(df: DataFrame) -> DataFrame:
     The check lists the input files and runs nothing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    if len(df.inputFiles()) >= cores:
+        return df
+    # Hashing the rows' own values is deterministic on retry and needs no pre-sort.
+    return df.repartition(cores, F.xxhash64(*df.columns))

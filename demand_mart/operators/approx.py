@@ -45,7 +45,7 @@ def approx_top_parts(weekly: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     pos = weekly.where((F.col("run_type") == WEEKLY_RUN) & (F.col("qty_zp8") > 0))
     parts = pos.groupBy(F.trim("part_no").alias("part_no")).agg(F.sum("qty_zp8").alias("_zp8"))
-    total = pos.agg(F.sum("qty_zp8").alias("_total")).withColumn("_k", F.lit(1))
+    total = pos.agg(F.sum("qty_zp8").alias("_total")).withColumn("_k", F.lit(1))  # exactly one row
     share = F.col("_zp8").cast("double") / F.col("_total")
     return (parts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
                  .where(share >= min_share)

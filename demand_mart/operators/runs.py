@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import NO_MARK, pad_code
+from demand_mart.functions.joins import broadcast_if_small
 from demand_mart.schemas import COMPARISONS, WEEKLY_RUN
 
 
@@ -40,7 +41,7 @@ def pending_runs(runs: DataFrame, marks: DataFrame) -> DataFrame:
     A run at or below the mark is never pending, even when it arrived late.
     """
     mark = F.coalesce(F.col("mark"), F.lit(NO_MARK).cast("timestamp_ntz"))
-    return (runs.join(F.broadcast(marks.select("plant", "mark")), "plant", "left")
+    return (runs.join(broadcast_if_small(marks.select("plant", "mark")), "plant", "left")
                 .where(F.col("run_ts") > mark)
                 .select(*runs.columns)
                 .orderBy("plant", "run_ts"))

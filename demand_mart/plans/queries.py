@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import load_date
+from demand_mart.functions.joins import broadcast_if_small
 from demand_mart.operators import analytics as A
 from demand_mart.operators import approx as AP
 from demand_mart.operators import deliveries as D
@@ -397,7 +398,7 @@ def demand_on_closed_days(spark, root):
     inp = Inputs(spark, root)
     closed = W.closed_days(W.factory_calendar(inp.calendar_lines))
     daily = inp.tables().daily.where(F.col("qty_ra") > 0)
-    hit = daily.join(F.broadcast(closed).withColumnRenamed("date", "demand_date"),
+    hit = daily.join(broadcast_if_small(closed.withColumnRenamed("date", "demand_date")),
                      ["plant", "demand_date"], "left_semi")
     return (hit.groupBy("run_type", "plant", "run_ts", "demand_date")
                .agg(F.count_distinct("carrier_run_id").alias("carriers"),
