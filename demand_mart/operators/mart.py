@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from demand_mart.functions.columns import OPENING_WEEK, iso_week, join_key, pad_code
 from demand_mart.functions.joins import broadcast_if_small, small_broadcast
 from demand_mart.operators import records as rec
-from demand_mart.operators.runs import comparison_links, comparison_runs, sy_runs
+from demand_mart.operators.runs import comparison_links, comparison_runs, runs_of, sy_runs
 from demand_mart.schemas import (
     CLASS_GROUPS, COMPARISONS, CUMULATIVES, HEADER_COLUMNS, MART_COLUMNS, PARAMS,
     QUANTITIES, SPECIAL_CLASSES, TOTALS, WEEKLY_RUN,
@@ -100,15 +100,19 @@ def weekly_detail(tables: DemandTables, runs: DataFrame | None = None,
                   cruns: DataFrame | None = None) -> DataFrame:
     """Weekly sums per carrier run with the carrier's attributes and chosen parameters.
 
-    ``runs`` (run_type, plant, run_ts) restricts the work to those runs before
-    anything is unpacked or joined; ``cruns`` reuses :func:`carrier_runs`.
+    ``runs`` (run_type, plant, run_ts, optionally run_stamp) restricts the work
+    to those runs before anything is unpacked or joined. With the stamp, the
+    filter is on the stored tables' partition columns, so dynamic partition
+    pruning reads only those runs' partitions. ``cruns`` reuses
+    :func:`carrier_runs`.
     """
     daily = tables.daily
     cruns = carrier_runs(tables) if cruns is None else cruns
     if runs is not None:
-        small = small_broadcast(runs.select(*RUN).distinct())
-        daily = daily.join(small, list(RUN), "left_semi")
-        cruns = cruns.join(small, list(RUN), "left_semi")
+        keys = [*RUN, "run_stamp"] if "run_stamp" in runs.columns else list(RUN)
+        small = small_broadcast(runs.select(*keys).distinct())
+        daily = daily.join(small, keys, "left_semi")
+        cruns = cruns.join(small, keys, "left_semi")
     header = cruns.select("carrier_run_id", *RUN, "carrier_id", *ATTRIBUTES, *PARAMS)
     return weekly_sums(daily).join(header, ["carrier_run_id", *RUN])
 
@@ -261,20 +265,23 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
         targets = sy_runs(tables.headers).select("plant", "run_ts")
     targets = targets.select("plant", "run_ts").distinct()
     links = comparison_links(comparison_runs(tables.headers, targets))
+    stamps = runs_of(tables.headers).select(*RUN, "run_stamp")
     role_runs = small_broadcast(
         links.select("plant", F.col("run_ts").alias("target_ts"), "role",
                      F.col("cmp_type").alias("run_type"), F.col("cmp_ts").alias("run_ts"))
              .unionByName(targets.select("plant", F.col("run_ts").alias("target_ts"),
                                          F.lit("own").alias("role"),
-                                         F.lit(WEEKLY_RUN).alias("run_type"), "run_ts")))
+                                         F.lit(WEEKLY_RUN).alias("run_type"), "run_ts"))
+             .join(stamps, list(RUN)))
 
     # Every run any target needs, each tagged with the target it serves and its role.
-    needed = small_broadcast(role_runs.select(*RUN).distinct())
+    # The stamp lets stored tables prune to those runs' partitions.
+    needed = small_broadcast(role_runs.select(*RUN, "run_stamp").distinct())
     cruns = carrier_runs(tables)
     detail = weekly_detail(tables, needed, cruns).withColumn("_opening", F.lit(False))
-    opening = opening_detail(tables, cruns).join(needed, list(RUN), "left_semi")
+    opening = opening_detail(tables, cruns).join(needed, [*RUN, "run_stamp"], "left_semi")
     contributions = (detail.unionByName(opening.withColumn("_opening", F.lit(True)))
-                           .join(role_runs, list(RUN)))
+                           .join(role_runs.drop("run_stamp"), list(RUN)))
 
     own = F.col("role") == "own"
     cls = F.col("demand_class")
