@@ -118,16 +118,28 @@ class Sampler:
         return out.view(np.int64).tolist()
 
     def packed(self, text: str | None) -> bytes:
+        """The shingles by half of their hash, then places and weights of those that don't weigh one, and their number."""
         found, weights = self.weighted(text)
-        return found.tobytes() + weights.astype(np.float32).tobytes()
+        odd = np.flatnonzero(weights != 1).astype(np.uint32)
+        parts = (found >> np.uint64(32)).astype(np.uint32), odd, weights[odd].astype(np.float32), np.uint32([len(odd)])
+        return b"".join(p.tobytes() for p in parts)
+
+
+def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(data, np.uint32)
+    odd = int(numbers[-1])
+    found = numbers[: len(numbers) - 1 - 2 * odd]
+    weights = np.ones(len(found))
+    weights[numbers[len(found) : len(found) + odd]] = numbers[len(found) + odd : -1].view(np.float32)
+    return found, weights
 
 
 def similarity(a: bytes, b: bytes) -> float:
     """The weighted Jaccard similarity of two packed texts."""
-    (x, v), (y, w) = ((np.frombuffer(p, np.uint64, len(p) // 12), np.frombuffer(p, np.float32, len(p) // 12, len(p) // 12 * 8)) for p in (a, b))
+    (x, v), (y, w) = unpacked(a), unpacked(b)
     _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    shared = float(np.minimum(v[i], w[j]).sum(dtype=np.float64))
-    return shared / max(float(v.sum(dtype=np.float64) + w.sum(dtype=np.float64)) - shared, 1e-9)
+    shared = float(np.minimum(v[i], w[j]).sum())
+    return shared / max(float(v.sum() + w.sum()) - shared, 1e-9)
 
 
 def similar_pairs(pairs: DataFrame, packed: DataFrame) -> DataFrame:
@@ -156,8 +168,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         yield from ((r["text_key"], band) for r in some for band in sampler.value.bands(r["text"]))
 
     found = map_rows(texts, "text_key string, bucket long", banded).distinct()
-    shared = found.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    buckets = stored(found.join(shared, "bucket"))
+    shared = found.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    buckets = found.join(shared, "bucket")
+    # The text that the others of a group were copied from shares a bucket with more of them than they do with each other.
+    central = buckets.groupBy("text_key").agg(F.sum("n").alias("company"))
+    buckets = stored(buckets.join(central, "text_key").select("bucket", "text_key", "company"))
     wanted = spark.sparkContext.broadcast(TermSet(buckets.select(F.xxhash64("text_key").alias("term")).distinct()))
 
     def packed_texts(some: Iterator[dict]) -> Iterator[tuple]:
@@ -174,8 +189,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     turn = 0
     while True:
         # One member speaks for each class in a bucket, another one every turn, and meets that of one other class.
+        # At first every text is a class, and the most central one speaks to all.
+        lot = F.struct(F.lit(0) if turn else -F.col("company"), F.xxhash64("text_key", F.col("bucket") if turn else F.lit(0), F.lit(turn))).alias("lot")
         members = buckets.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-            "bucket", "text_key", F.coalesce("root", "text_key").alias("root"), F.xxhash64("text_key", "bucket", F.lit(turn)).alias("lot")
+            "bucket", "text_key", F.coalesce("root", "text_key").alias("root"), lot
         )
         speakers = members.groupBy("bucket", "root").agg(F.min(F.struct("lot", "text_key")).alias("speaker"))
         hosts = speakers.groupBy("bucket").agg(F.min(F.struct("speaker", "root")).alias("host"), F.count("*").alias("n")).filter("n > 1")
@@ -184,10 +201,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         )
         pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
         new = stored(similar_pairs(pairs, packed))
-        if new.isEmpty():
+        found_any = not new.isEmpty()
+        if turn and not found_any:
             return classes
         links, tested, turn = links.union(new), tested.union(pairs), turn + 1
-        classes = connected_components(links)
+        if found_any:
+            classes = connected_components(links)
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
