@@ -31,7 +31,7 @@ LENGTH = 400
 #: Different stretches of one anchor that a task compares, and starts of strings in a stretch.
 STRETCHES, STARTS = 1_000, 1_024
 #: Bytes of stretches whose suffixes are ordered together, as far as whole anchors allow.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
 #: The bits that select what a pass over the texts sends on; others that pass are joined away.
 SELECTED = 1 << 27
 
@@ -96,19 +96,24 @@ def previous_and_next(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.
     for i in range(size):
         rank = rank << np.uint64(8) | text[i : i + n]
     sizes = np.asarray([len(p) for p in pieces])
-    ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(pieces)), sizes - length + 1)
     starts = np.arange(len(owner)) + (owner * (length - 1))
-    while True:
+    parts = 3 if n < 1 << 21 else 2  # so many ranks fit into 64 bits
+    while size < length:
         rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-        step = min(size, length - size)
-        if not step:
-            break
-        rank = rank << np.uint64(32) | np.concatenate([rank[step:], np.zeros(step, np.uint64)])
-        size += step
-    assert starts[-1] + length == ends[-1]
-    order = np.argsort(rank[starts], kind="stable")  # suffix order; equal ones by position
-    equal = np.diff(rank[starts][order].astype(np.int64)) == 0
+        bits, longer = np.uint64(64 // parts), min(size * parts, length)
+        # The last one ends where the longer string does, and overlaps the one before if need be.
+        steps = [min(i * size, longer - size) for i in range(1, parts)]
+        places = np.arange(n) if longer < length else starts
+        padded = np.concatenate([rank, np.zeros(longer, np.uint64)])
+        rank = padded[places]
+        for step in steps:
+            rank = rank << bits | padded[places + step]
+        size = longer
+    if length <= 8:
+        rank = rank[starts]
+    order = np.argsort(rank, kind="stable")  # suffix order; equal ones by position
+    equal = rank[order[1:]] == rank[order[:-1]]
     earlier, later = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
     earlier[order[1:]] = equal
     later[order[:-1]] = equal
