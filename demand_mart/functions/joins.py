@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demand_mart.sources.storage import shared_folder
+
 # Row bound for small lookup sides (run lists, partition lists, calendars).
 SMALL_ROWS = 500_000
 
 
 def small_table(df: DataFrame) -> DataFrame:
-    """Compute a small derived table (run lists, partition days) once and keep it in memory.
+    """Compute a small derived table (run lists, partition days) once, for the steps of one job.
 
-    Later joins and size checks reuse the cached rows instead of re-running
-    the aggregate; the lineage stays, so a lost executor only recomputes it.
+    The rows are kept in the shared checkpoint folder, not in the session's
+    cache. No later read can meet them, and they outlive a lost executor.
     """
-    df = df.cache()
-    df.count()
-    return df
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def small_broadcast(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Cache a small derived table, count it once, and mark it for broadcast when within bound.
-
-    One job computes the rows for both the size check and every later use.
-    """
-    df = df.cache()
+    """Compute a small derived table once for one query, and mark it for broadcast when within bound."""
+    df = small_table(df)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
@@ -38,18 +36,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows read from fewer files than cores over all cores before heavy row work.
-
-    A large input consists of many files, one or more splits each, and is
-    returned unchanged, so its raw rows are never shuffled. Only an input of
-    a few files (a small table with a few large row groups) is repartitioned.
-    The check lists the input files and runs nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    # Hashing the rows' own values is deterministic on retry and needs no pre-sort.
-    return df.repartition(cores, F.xxhash64(*df.columns))

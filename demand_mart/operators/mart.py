@@ -20,7 +20,7 @@ Layout of the computation (one plan for all runs):
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,12 +111,24 @@ def weekly_detail(tables: DemandTables, runs: DataFrame | None = None,
     if runs is not None:
         keys = [*RUN, "run_stamp"] if "run_stamp" in runs.columns else list(RUN)
         small = small_broadcast(runs.select(*keys).distinct())
+        if "run_stamp" in keys:
+            daily = prune_to_runs(daily, small)
         daily = daily.join(small, keys, "left_semi")
         cruns = cruns.join(small, keys, "left_semi")
     header = cruns.select("carrier_run_id", *RUN, "carrier_id", *ATTRIBUTES, *PARAMS)
     return weekly_sums(daily).join(header, ["carrier_run_id", *RUN])
 
 
+def prune_to_runs(df: DataFrame, runs: DataFrame, most: int = 1000) -> DataFrame:
+    """Name the run stamps in a plain filter, so that a stored table only lists and reads their partitions.
+
+    It drops nothing that the join with ``runs`` would keep. With more than
+    ``most`` stamps, listing them costs more than it saves.
+    """
+    stamps = [r[0] for r in runs.select("run_stamp").distinct().limit(most + 1).collect()]
+    return df.where(df["run_stamp"].isin(stamps)) if len(stamps) <= most and "run_stamp" in df.columns else df
+
+
 def weekly_demand(tables: DemandTables) -> DataFrame:
     """Weekly quantities per carrier run and ISO week, every run type, repeats included."""
     return weekly_detail(tables).select(
@@ -277,7 +289,7 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
     # Every run any target needs, each tagged with the target it serves and its role.
     # The stamp lets stored tables prune to those runs' partitions.
     needed = small_broadcast(role_runs.select(*RUN, "run_stamp").distinct())
-    cruns = carrier_runs(tables)
+    cruns = carrier_runs(replace(tables, headers=prune_to_runs(tables.headers, needed)))
     detail = weekly_detail(tables, needed, cruns).withColumn("_opening", F.lit(False))
     opening = opening_detail(tables, cruns).join(needed, [*RUN, "run_stamp"], "left_semi")
     contributions = (detail.unionByName(opening.withColumn("_opening", F.lit(True)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demand_mart.functions.columns import (
     START_FORMAT, join_key, load_date, pad_code, parse_date, parse_number, parse_wallclock,
 )
-from demand_mart.functions.joins import broadcast_if_small, small_broadcast, spread
+from demand_mart.functions.joins import broadcast_if_small, small_broadcast
 from demand_mart.schemas import (
     CARRIER_COLUMNS, CUMULATIVES, DAILY_COLUMNS, FIELD_WIDTH, HEADER_COLUMNS, HORIZON_DAYS,
     IDENTITY, LEAD_TIMES, LIMITS, MEASURES, PAYLOAD_LENGTH, RUN_PARTITION, RUN_TYPES, SLOT_WIDTH,
@@ -116,7 +116,7 @@ def daily_rows(typed: DataFrame, keep=()) -> DataFrame:
     """
     # Record-level values are projected before the explode: next to a
     # generator they would be evaluated once per generated day.
-    per_record = spread(typed.select(*keep, "start_date", "payload")).select(
+    per_record = typed.select(
         *keep, "start_date", all_digits(F.col("payload")).alias("_clean"),
         payload_slots(F.col("payload")).alias("_slots"),
     )

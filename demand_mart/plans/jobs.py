@@ -14,9 +14,11 @@ the flow. Each job is safe to repeat and to resume after a stop:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import load_date
@@ -58,6 +60,14 @@ class Warehouse:
     def partition_log(self) -> str:
         return self.table("partition_log")
 
+    @property
+    def applied_days(self) -> str:
+        return self.table("applied_days")
+
+    @property
+    def workdays(self) -> str:
+        return self.table("mart_workdays")
+
     @property
     def mart(self) -> str:
         return self.table("mart")
@@ -125,9 +135,11 @@ def ingest_days(spark: SparkSession, wh: Warehouse, records: DataFrame, days=Non
     the day already stored; the partition log is updated last. Returns the
     per-partition report of the written partitions, read back from storage.
     """
-    typed = R.typed_records(records).withColumn("load_date", load_date())
     if days is not None:
-        typed = typed.where(F.col("load_date").isin(list(days)))
+        # The load columns are compared as delivered, so the scan skips what other days brought.
+        on_day = [(F.col("etl_year") == d.year) & (F.col("etl_month") == d.month) & (F.col("etl_day") == d.day) for d in days]
+        records = records.where(reduce(Column.__or__, on_day, F.lit(False)))
+    typed = R.typed_records(records).withColumn("load_date", load_date())
     log = S.read_or_empty(spark, wh.partition_log, PARTITION_LOG_SCHEMA)
 
     # The small list of winning partitions is written once, so every later
@@ -173,12 +185,18 @@ def ingest_all_loads(spark: SparkSession, wh: Warehouse, records: DataFrame,
     Days are applied in ascending steps of ``days_per_step`` (all at once by
     default): within a step the latest day of each partition wins, and a step
     never replaces a partition holding a later day, so the result is the same
-    for any step size and a restart simply re-applies days idempotently.
+    for any step size. A day is recorded once it is applied, so a later call
+    starts with the first day that isn't; a step that stopped half-way is
+    applied again as a whole.
     """
-    days = load_days(records)
+    applied = S.read_or_empty(spark, wh.applied_days, "load_date date")
+    done = {r[0] for r in applied.collect()}
+    days = [d for d in load_days(records) if d not in done]
     step = days_per_step or max(len(days), 1)
     for i in range(0, len(days), step):
         ingest_days(spark, wh, records, days[i:i + step])
+        (spark.createDataFrame([(d,) for d in days[i:i + step]], "load_date date").coalesce(1)
+              .write.mode("append").parquet(wh.applied_days))
     return _stored_report(spark, wh)
 
 
@@ -189,10 +207,17 @@ def marks_of(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return RU.high_water_marks(S.read_or_empty(spark, wh.mart_loads, MART_LOADS_SCHEMA))
 
 
-def _store_runs(spark: SparkSession, wh: Warehouse, tables: M.DemandTables, targets: DataFrame) -> None:
-    """Build the target runs, store their partitions, then log them as loaded."""
+def _store_runs(spark: SparkSession, wh: Warehouse, tables: M.DemandTables, targets: DataFrame,
+                before_log: Callable[[DataFrame], None] | None = None) -> None:
+    """Build the target runs, store their partitions, then log them as loaded.
+
+    ``before_log`` gets the stored rows first. Whatever it stores is there once
+    a run is logged; after a stop the runs are still pending and built again.
+    """
     rows = M.mart_rows(tables, targets.select("plant", "run_ts"))
     S.write_partitions(rows, wh.mart, MART_PARTITION)
+    if before_log:
+        before_log(stored_mart_rows(spark, wh, targets))
     (targets.select("plant", "run_stamp", "run_ts", F.localtimestamp().alias("loaded_at"))
             .write.mode("append").parquet(wh.mart_loads))
 
@@ -203,7 +228,8 @@ def _materialize(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str) -
     return spark.read.parquet(path)
 
 
-def build_mart(spark: SparkSession, wh: Warehouse, tables: M.DemandTables) -> DataFrame:
+def build_mart(spark: SparkSession, wh: Warehouse, tables: M.DemandTables,
+               before_log: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Build every pending SY run in one plan, store it and log the runs.
 
     Returns the stored rows of the runs built now; nothing is written when no
@@ -213,7 +239,7 @@ def build_mart(spark: SparkSession, wh: Warehouse, tables: M.DemandTables) -> Da
     targets = _materialize(spark, wh, pending.select("plant", "run_ts", "run_stamp"), "pending")
     if targets.isEmpty():
         return S.empty_frame(spark, MART_SCHEMA)
-    _store_runs(spark, wh, tables, targets)
+    _store_runs(spark, wh, tables, targets, before_log)
     return stored_mart_rows(spark, wh, targets)
 
 
@@ -257,15 +283,24 @@ def mart_catch_up(spark: SparkSession, wh: Warehouse, tables: M.DemandTables,
 def nightly_refresh(spark: SparkSession, wh: Warehouse, records: DataFrame, known: DataFrame,
                     loads: DataFrame, calendar_lines: DataFrame, plant_lines: DataFrame,
                     inventory: DataFrame, as_of) -> DataFrame:
-    """Ingest every landing day, build pending runs, attach working days to the new rows.
+    """Ingest the new landing days, build pending runs, attach working days to the new rows.
 
     Returns the distinct (plant, week, workdays, item_id) of the rows built
-    now; a second run after the runs are logged returns no rows.
+    now; a second run after the runs are logged returns no rows. The working
+    days are stored before the runs are logged, one folder per set of runs,
+    which a repeated build replaces.
     """
     seed_carriers(spark, wh, known)
     seed_mart_loads(spark, wh, loads)
     ingest_all_loads(spark, wh, records)
-    built = build_mart(spark, wh, stored_tables(spark, wh))
     sources = W.WorkdaySources(calendar_lines, plant_lines, inventory, as_of)
-    return W.mart_workdays(built, sources)
+    folders = []
+
+    def store_workdays(built: DataFrame) -> None:
+        runs = built.select(F.xxhash64("plant", "run_stamp").alias("run")).distinct()
+        name = runs.agg(F.hex(F.bit_xor("run"))).first()[0]
+        folders.append(f"{wh.workdays}/{name or 'none'}")
+        W.mart_workdays(built, sources).write.mode("overwrite").parquet(folders[0])
 
+    built = build_mart(spark, wh, stored_tables(spark, wh), store_workdays)
+    return spark.read.parquet(folders[0]) if folders else W.mart_workdays(built, sources)

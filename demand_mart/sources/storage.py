@@ -7,6 +7,7 @@ for lineage cuts and job state.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -16,24 +17,20 @@ from pyspark.sql import types as T
 STAGING_MARK = ".staging-"
 
 
-def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which the driver and all executors reach.
 
-    Raises when the session names none: state must live on shared storage,
-    never on one machine's local disk.
+    A session that names none, as in local tests, gets a temporary one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the storage root for one run of a job."""
-    return f"{storage_root(spark)}/demand_mart/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/demand_mart/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,6 +44,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A written table carries Spark's ``_SUCCESS`` marker."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -79,17 +81,15 @@ def _staged_copies(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(parent):
         return []
     prefix = p.getName() + STAGING_MARK
-    return sorted(
-        s.getPath().toString() for s in fs.listStatus(parent)
-        if s.getPath().getName().startswith(prefix)
-    )
+    copies = [s for s in fs.listStatus(parent) if s.getPath().getName().startswith(prefix)]
+    return [s.getPath().toString() for s in sorted(copies, key=lambda s: s.getModificationTime())]
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table; a missing table is an empty frame, other errors fail.
 
     When a replacement stopped half-way, the table lacks its ``_SUCCESS``
-    marker; the complete staging copy left behind is read instead.
+    marker; the latest complete staging copy left behind is read instead.
     """
     if path_exists(spark, path) and not is_complete(spark, path):
         staged = [s for s in _staged_copies(spark, path) if is_complete(spark, s)]
@@ -115,13 +115,6 @@ def write_partitions(df: DataFrame, path: str, by) -> None:
        .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
 
 
-def append_rows(df: DataFrame, path: str, by=()) -> None:
-    w = df.write.mode("append")
-    if by:
-        w = w.partitionBy(*by)
-    w.parquet(path)
-
-
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Overwrite a table that ``df`` may itself read, through a private staging copy.
 

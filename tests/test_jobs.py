@@ -124,3 +124,54 @@ def test_control_totals_stream_equals_batch(spark, records):
     streamed = ST.control_totals_stream(spark, wh, folder, "batch*.parquet")
     batch = R.load_control_totals(R.typed_records(records))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_follow_up_shows_in_the_same_session(spark):
+    """A table that another program extends gives its new rows to the next read, and nothing stays cached."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = deliveries()
+    records_frame(spark, rows[:2]).toPandas().to_parquet(f"{folder}/a.parquet")
+    assert {r["cum_ra"] for r in R.current_records(R.typed_records(spark.read.parquet(folder))).collect()} == {5, 0}
+    records_frame(spark, rows[2:3]).toPandas().to_parquet(f"{folder}/b.parquet")
+    assert [r["cum_ra"] for r in R.current_records(R.typed_records(spark.read.parquet(folder))).collect()] == [6]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_applied_days_are_not_applied_again(spark, records, monkeypatch):
+    wh = warehouse(spark, "resume")
+    J.seed_carriers(spark, wh, no_known_carriers(spark))
+    ingest, seen = J.ingest_days, []
+
+    def stops_at_third(session, place, rows, days):
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+        seen.append(days)
+        return ingest(session, place, rows, days)
+
+    monkeypatch.setattr(J, "ingest_days", stops_at_third)
+    with pytest.raises(RuntimeError):
+        J.ingest_all_loads(spark, wh, records, days_per_step=1)
+    monkeypatch.setattr(J, "ingest_days", lambda session, place, rows, days: seen.append(days) or ingest(session, place, rows, days))
+    J.ingest_all_loads(spark, wh, records, days_per_step=1)
+    J.ingest_all_loads(spark, wh, records, days_per_step=1)
+    assert [str(d) for days in seen for d in days] == ["2021-01-02", "2021-01-04", "2021-01-09", "2021-01-16"]
+
+
+def test_streams_read_a_folder_of_part_files(spark, records):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records.repartition(3).write.parquet(f"{folder}/plan_records.parquet")
+    streamed = ST.control_totals_stream(spark, warehouse(spark, "parts"), folder)
+    batch = R.load_control_totals(R.typed_records(records))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_mart_stream_follows_respelled_carriers(spark):
+    """A later record writes a carrier's usage in another way; older runs then show it too."""
+    rows = [deliveries()[0] | {"usage": "1 "}, deliveries()[3] | {"usage": " 1"}]
+    folder = stream_folder(spark, rows, [[0]])
+    wh = warehouse(spark, "respelled")
+    ST.mart_stream(spark, wh, folder, no_known_carriers(spark), "batch*.parquet")
+    records_frame(spark, rows[1:]).toPandas().to_parquet(f"{folder}/batch9.parquet")
+    streamed = ST.mart_stream(spark, wh, folder, no_known_carriers(spark), "batch*.parquet")
+    full = M.mart_rows(M.tables_from_records(records_frame(spark, rows), no_known_carriers(spark)))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, full.collect()))

@@ -6,7 +6,11 @@ import re
 
 import pytest
 
+from demand_mart.operators import mart as M
+from demand_mart.operators.runs import sy_runs
+from demand_mart.plans import jobs as J
 from demand_mart.plans import queries as Q
+from demand_mart.sources import storage as S
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
 
@@ -24,6 +28,22 @@ def test_no_python_or_pairing_nodes(spark, small_root, name):
 
 def test_scan_reads_only_needed_columns(spark, small_root):
     text = plan_text(Q.sy_runs(spark, small_root))
-    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
-    record_scans = [s for s in schemas if "run_stamp" in s]
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", text)  # the schema that follows is cut short
+    record_scans = [s for s in scans if "run_stamp" in s]
     assert record_scans and all("payload" not in s and "filler" not in s for s in record_scans)
+
+
+def test_one_run_reads_its_own_partitions(spark, small_root):
+    """Building the mart of one run from stored tables lists only the runs it needs, in headers and daily rows."""
+    inputs = Q.Inputs(spark, small_root)
+    wh = J.Warehouse(S.new_workspace(spark, "pruned"))
+    J.seed_carriers(spark, wh, inputs.known)
+    J.ingest_all_loads(spark, wh, inputs.records)
+    tables = J.stored_tables(spark, wh)
+    run = sy_runs(tables.headers).orderBy("run_ts", "plant").limit(1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    text = plan_text(M.mart_rows(tables, run.select("plant", "run_ts")))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for table in ("daily_quantities", "run_headers"):
+        scans = [line for line in text.splitlines() if "FileScan" in line and table in line]
+        assert any(re.search(r"PartitionFilters: \[[^\]]*run_stamp#\d+ (IN|=)", line) for line in scans), (table, scans)
