@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_mart.llm.common import fresh, map_rows, stored, table
@@ -150,12 +150,15 @@ def similar_pairs(pairs: DataFrame, packed: DataFrame) -> DataFrame:
     def rows(both: Iterator[dict]) -> Iterator[tuple]:
         yield from ((r["a"], r["b"]) for r in both if similarity(r["in_a"], r["in_b"]) >= SIMILAR)
 
-    return map_rows(texts.select("a", "b", "in_a", "in_b"), "a string, b string", rows)
+    return map_rows(texts.select("a", "b", "in_a", "in_b"), "a long, b long", rows)
 
 
-def text_key(text: str = "text"):
-    """Names a text by its content; null counts as empty."""
-    return F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))
+def text_key(text: str = "text") -> Column:
+    """Names a text by a 64-bit hash of its content; null counts as empty.
+
+    Among a billion texts, two different ones share a name with a probability of three in a hundred.
+    """
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -167,24 +170,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     def banded(some: Iterator[dict]) -> Iterator[tuple]:
         yield from ((r["text_key"], band) for r in some for band in sampler.value.bands(r["text"]))
 
-    found = map_rows(texts, "text_key string, bucket long", banded).distinct()
+    found = stored(map_rows(texts, "text_key long, bucket long", banded).distinct())
     shared = found.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = found.join(shared, "bucket")
     # The text that the others of a group were copied from shares a bucket with more of them than they do with each other.
     central = buckets.groupBy("text_key").agg(F.sum("n").alias("company"))
     buckets = stored(buckets.join(central, "text_key").select("bucket", "text_key", "company"))
-    wanted = spark.sparkContext.broadcast(TermSet(buckets.select(F.xxhash64("text_key").alias("term")).distinct()))
+    wanted = spark.sparkContext.broadcast(TermSet(buckets.select(F.col("text_key").alias("term")).distinct()))
 
     def packed_texts(some: Iterator[dict]) -> Iterator[tuple]:
         for r in some:
-            if wanted.value.has(np.asarray([r["term"]]))[0]:
+            if wanted.value.has(np.asarray([r["text_key"]]))[0]:
                 yield r["text_key"], sampler.value.packed(r["text"])
 
-    with_term = texts.withColumn("term", F.xxhash64("text_key"))
-    packed = stored(map_rows(with_term, "text_key string, packed binary", packed_texts).groupBy("text_key").agg(F.any_value("packed").alias("packed")))
+    packed = stored(map_rows(texts, "text_key long, packed binary", packed_texts).groupBy("text_key").agg(F.any_value("packed").alias("packed")))
 
-    classes = spark.createDataFrame([], "node string, root string")
-    links = spark.createDataFrame([], "a string, b string")
+    classes = spark.createDataFrame([], "node long, root long")
+    links = spark.createDataFrame([], "a long, b long")
     tested = links
     turn = 0
     while True:
