@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,6 +85,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """`df` computed once, written as Parquet to the shared folder, and read from there.
+
+    Takes less room than `stored`, and tells Spark the size, so that short tables are read in few parts.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def same_text(doc_id: str, text_hash: str) -> Column:
     """Joins rows of one text, also where ids are null or repeated."""
     return F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.col("text_hash").eqNullSafe(F.col(text_hash))

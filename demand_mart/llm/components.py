@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demand_mart.llm.common import stored
+from demand_mart.llm.common import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of `links` (a, b); the root is the least node of its component.
+    """(node, root) for the nodes of `links` (a, b) but the roots; the root is the least node of its component.
 
     Every round, each node hands the least node it knows to all its neighbours, and the links
     then lead there. Paths shrink by a constant factor a round, so rounds grow with the
-    logarithm of the longest path. Nothing but a count comes to the driver.
+    logarithm of the longest path. No node comes to the driver.
     """
-    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
+    links = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
     while True:
-        both = links.union(links.select("b", "a"))
+        both = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = links.join(least, "a").select(F.col("b").alias("x"), "m").union(least.select(F.col("a").alias("x"), "m"))
-        of_b = links.join(least.withColumnRenamed("a", "b"), "b").select(F.col("a").alias("x"), "m")
-        new = stored(larger.union(of_b).filter("x != m").select(F.greatest("x", "m").alias("a"), F.least("x", "m").alias("b")).distinct())
+        known = both.join(least, "a").selectExpr("inline(array(struct(a AS x, m), struct(b AS x, m)))").filter("x != m")
+        links = written(known.select(F.greatest("x", "m").alias("a"), F.least("x", "m").alias("b")).distinct())
         # Done when each node has one link, to a node that has none to a smaller one.
-        open_ends = new.groupBy("a").agg(F.count("*").alias("n"), F.min("b").alias("b"))
-        roots = new.select(F.col("a").alias("r")).distinct()
-        if open_ends.filter("n > 1").isEmpty() and new.join(roots, F.col("b") == F.col("r"), "left_semi").isEmpty():
-            return new.select(F.col("a").alias("node"), F.col("b").alias("root")).union(new.select("b", "b").distinct())
-        links = new
+        ends = links.selectExpr("inline(array(struct(a AS node, 1 AS up), struct(b AS node, 0 AS up)))")
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).filter("up > 0 AND n > 1").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -5,8 +5,9 @@ in the collection. Improved consistent weighted sampling picks shingles of a tex
 two texts share a pick with a probability equal to their weighted Jaccard similarity. Texts
 that share all picks of a band are candidates, and their similarity is then computed in full.
 
-Candidates are never paired all with all. In each round, every component of a bucket is tested
-against one other component, with other members each time, until a round finds no new link.
+Candidates are never paired all with all. The most central text of a bucket meets all others.
+Then, in each turn, every class of a bucket is tested against the largest class and a random one,
+with other members each time, until a turn finds no new link.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_mart.llm.common import fresh, map_rows, stored, table
+from demand_mart.llm.common import fresh, map_rows, table, written
 from demand_mart.llm.components import connected_components
 from demand_mart.llm.words import TermSet, word_hashes
 
 SHINGLE, SIMILAR = 5, 0.8
 BANDS, ROWS = 12, 3
+SPEAKERS = 2
 #: A shingle counts as common from this share of texts on, and weighs less the more common it is.
 COMMON = 1e-3
 #: The random variables of the sampling come from a pool; a shingle's hash picks its own.
@@ -49,8 +51,8 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(out, return_counts=True)
 
 
-def common_shingles(docs: DataFrame) -> dict[int, float]:
-    """The weight of the shingles in at least a COMMON share of texts; all others weigh one.
+def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles in at least a COMMON share of texts, and their weights; all others weigh one.
 
     A shingle with that share overall has it in at least one block of texts, so only those of
     each block are counted together. There are no more of them than shingles in 1 / COMMON texts.
@@ -74,19 +76,20 @@ def common_shingles(docs: DataFrame) -> dict[int, float]:
         if n:
             yield from frequent()
 
-    counted = stored(map_rows(docs.select("text"), "shingle long, n long", rows).groupBy("shingle").agg(F.sum("n").alias("n")))
+    counted = written(map_rows(docs.select("text"), "shingle long, n long", rows).groupBy("shingle").agg(F.sum("n").alias("n")))
     total = counted.filter("shingle = 0").agg(F.sum("n")).first()[0] or 0
     often = counted.filter((F.col("shingle") != 0) & (F.col("n") >= max(2, COMMON * total)))
-    return {r.shingle: float(np.log(total / r.n) / np.log(1 / COMMON)) for r in often.toLocalIterator()}
+    shingle, n = (c.to_numpy() for c in often.select("shingle", "n").toArrow().columns)
+    return shingle.view(np.uint64), np.log(total / n) / np.log(1 / COMMON)
 
 
 class Sampler:
     """Weighs the shingles of texts, picks from them, and compares them."""
 
-    def __init__(self, common: dict[int, float]) -> None:
-        pairs = sorted((np.uint64(k & (1 << 64) - 1), w) for k, w in common.items())
-        self.common = np.asarray([k for k, _ in pairs], np.uint64)
-        self.weights = np.asarray([max(w, 0.05) for _, w in pairs])
+    def __init__(self, common: tuple[np.ndarray, np.ndarray]) -> None:
+        found, weights = common
+        order = np.argsort(found)
+        self.common, self.weights = found[order], np.maximum(weights[order], 0.05)
 
     def weighted(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         found, times = shingles(text)
@@ -144,8 +147,14 @@ def similarity(a: bytes, b: bytes) -> float:
 
 def similar_pairs(pairs: DataFrame, packed: DataFrame) -> DataFrame:
     """Those of `pairs` (a, b) that are similar enough; `packed` has each text's shingles."""
-    texts = pairs.join(packed.select(F.col("text_key").alias("a"), F.col("packed").alias("in_a")), "a")
-    texts = texts.join(packed.select(F.col("text_key").alias("b"), F.col("packed").alias("in_b")), "b")
+    names = pairs.selectExpr("inline(array(struct(a AS term), struct(b AS term)))")
+    wanted = pairs.sparkSession.sparkContext.broadcast(TermSet(names))
+
+    def needed(some: Iterator[dict]) -> Iterator[tuple]:
+        yield from ((r["text_key"], r["packed"]) for r in some if wanted.value.has(np.asarray([r["text_key"]]))[0])
+
+    packed = map_rows(packed, "text_key long, packed binary", needed)
+    texts = pairs.join(packed.toDF("a", "in_a"), "a").join(packed.toDF("b", "in_b"), "b")
 
     def rows(both: Iterator[dict]) -> Iterator[tuple]:
         yield from ((r["a"], r["b"]) for r in both if similarity(r["in_a"], r["in_b"]) >= SIMILAR)
@@ -153,6 +162,24 @@ def similar_pairs(pairs: DataFrame, packed: DataFrame) -> DataFrame:
     return map_rows(texts.select("a", "b", "in_a", "in_b"), "a long, b long", rows)
 
 
+def pairs_between(classes: DataFrame, buckets: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of texts to test in this turn: in each bucket, every class meets the largest one and a random one.
+
+    SPEAKERS members speak for a class in each of its buckets, others every turn.
+    """
+    members = buckets.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+    lots = [F.min(F.struct(F.xxhash64("text_key", "bucket", F.lit(turn), F.lit(i)), "text_key"))["text_key"] for i in range(SPEAKERS)]
+    speakers = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.array(*lots).alias("speakers"))
+    lot = F.xxhash64("root", "bucket", F.lit(turn))
+    hosts = speakers.groupBy("bucket").agg(
+        F.max(F.struct("size", "root", "speakers")).alias("largest"), F.min(F.struct(lot, "root", "speakers")).alias("other"), F.count("*").alias("n")
+    )
+    host = F.explode(F.array(*(F.struct(f"{h}.root", f"{h}.speakers") for h in ("largest", "other")))).alias("host")
+    meetings = speakers.join(hosts.filter("n > 1"), "bucket").select("root", "speakers", host).filter("root != host.root")
+    pairs = meetings.selectExpr("inline(arrays_zip(speakers, host.speakers))").toDF("one", "other")
+    return pairs.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
+
+
 def text_key(text: str = "text") -> Column:
     """Names a text by a 64-bit hash of its content; null counts as empty.
 
@@ -170,12 +197,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     def banded(some: Iterator[dict]) -> Iterator[tuple]:
         yield from ((r["text_key"], band) for r in some for band in sampler.value.bands(r["text"]))
 
-    found = stored(map_rows(texts, "text_key long, bucket long", banded).distinct())
+    found = written(map_rows(texts, "text_key long, bucket long", banded).distinct())
     shared = found.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = found.join(shared, "bucket")
     # The text that the others of a group were copied from shares a bucket with more of them than they do with each other.
     central = buckets.groupBy("text_key").agg(F.sum("n").alias("company"))
-    buckets = stored(buckets.join(central, "text_key").select("bucket", "text_key", "company"))
+    buckets = written(buckets.join(central, "text_key").select("bucket", "text_key", "company"))
     wanted = spark.sparkContext.broadcast(TermSet(buckets.select(F.col("text_key").alias("term")).distinct()))
 
     def packed_texts(some: Iterator[dict]) -> Iterator[tuple]:
@@ -183,32 +210,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             if wanted.value.has(np.asarray([r["text_key"]]))[0]:
                 yield r["text_key"], sampler.value.packed(r["text"])
 
-    packed = stored(map_rows(texts, "text_key long, packed binary", packed_texts).groupBy("text_key").agg(F.any_value("packed").alias("packed")))
-
-    classes = spark.createDataFrame([], "node long, root long")
-    links = spark.createDataFrame([], "a long, b long")
-    tested = links
-    turn = 0
-    while True:
-        # One member speaks for each class in a bucket, another one every turn, and meets that of one other class.
-        # At first every text is a class, and the most central one speaks to all.
-        lot = F.struct(F.lit(0) if turn else -F.col("company"), F.xxhash64("text_key", F.col("bucket") if turn else F.lit(0), F.lit(turn))).alias("lot")
-        members = buckets.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-            "bucket", "text_key", F.coalesce("root", "text_key").alias("root"), lot
-        )
-        speakers = members.groupBy("bucket", "root").agg(F.min(F.struct("lot", "text_key")).alias("speaker"))
-        hosts = speakers.groupBy("bucket").agg(F.min(F.struct("speaker", "root")).alias("host"), F.count("*").alias("n")).filter("n > 1")
-        pairs = speakers.join(hosts, "bucket").filter(F.col("root") != F.col("host.root")).select(
-            F.greatest("speaker.text_key", "host.speaker.text_key").alias("a"), F.least("speaker.text_key", "host.speaker.text_key").alias("b")
-        )
-        pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
-        new = stored(similar_pairs(pairs, packed))
-        found_any = not new.isEmpty()
-        if turn and not found_any:
-            return classes
-        links, tested, turn = links.union(new), tested.union(pairs), turn + 1
-        if found_any:
+    packed = written(map_rows(texts, "text_key long, packed binary", packed_texts).groupBy("text_key").agg(F.any_value("packed").alias("packed")))
+
+    # At first every text is a class of its own, and the most central one of a bucket meets all others.
+    central = buckets.groupBy("bucket").agg(F.max(F.struct("company", "text_key"))["text_key"].alias("host"))
+    pairs = central.join(buckets, "bucket").filter("host != text_key")
+    tested = written(pairs.select(F.greatest("host", "text_key").alias("a"), F.least("host", "text_key").alias("b")).distinct())
+    new = links = written(similar_pairs(tested, packed))
+    turn, classes = 0, links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    while not (turn and new.isEmpty()):
+        if not new.isEmpty():
             classes = connected_components(links)
+        turn += 1
+        pairs = written(pairs_between(classes, buckets, turn).join(tested, ["a", "b"], "left_anti"))
+        new = written(similar_pairs(pairs, packed))
+        links, tested = links.union(new), tested.union(pairs)
+    return classes
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -220,7 +237,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     keys = docs.select("doc_id", text_key().alias("text_key"))
     classes = near_duplicate_classes(docs).select(F.col("node").alias("text_key"), "root")
-    members = stored(keys.join(classes, "text_key", "left").select("doc_id", F.coalesce("root", "text_key").alias("root")))
+    members = written(keys.join(classes, "text_key", "left").select("doc_id", F.coalesce("root", "text_key").alias("root")))
     sizes = members.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
     return members.join(sizes, "root").select("doc_id", "group_id", "group_size")
 
@@ -234,7 +251,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = near_duplicate_classes(docs).select(F.col("node").alias(key), F.col("root").alias(root))
     rows = docs.groupBy("doc_id", text_key().alias(key)).agg(F.count("*").alias("n")).join(classes, key, "left")
     ranked = F.struct(F.col("doc_id").isNull(), "doc_id", key, "n")
-    kept = stored(rows.groupBy(F.coalesce(root, key)).agg(F.min(ranked).alias(first)))
+    kept = written(rows.groupBy(F.coalesce(root, key)).agg(F.min(ranked).alias(first)))
     name = F.struct(f"{first}.doc_id", f"{first}.{key}").alias(first)
     here = F.struct("doc_id", text_key()).eqNullSafe(F.col(first))
     once = docs.join(kept.filter(F.col(first)["n"] == 1).select(name), here, "left_semi")

@@ -46,7 +46,7 @@ class TermSet:
         bit = F.pmod("term", F.lit(size)) + 1  # buckets and their bits are numbered from 1
         buckets = terms.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
         self.bits = np.zeros(size // 8, np.uint8)
-        for row in buckets.toLocalIterator():  # at most size / 32768 rows of 4 KB
+        for row in buckets.collect():  # at most size / 32768 rows of 4 KB
             self.bits[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
 
     def has(self, terms: np.ndarray) -> np.ndarray:
