@@ -4,7 +4,8 @@ Unknown secrets are looked for in candidate strings, unbroken runs of the letter
 are written in. A window slides over each candidate, once for every character class that can
 write it. The counts of the window's characters are updated by the one that enters and the
 one that leaves, and so is the sum that its Shannon entropy follows from. Windows at or above
-the threshold of their class are joined to spans. Strings on the allow-list are no secrets.
+the threshold of their class are joined to spans. Known forms and strings on the allow-list are
+cut out of a candidate first, and what is left of it is searched.
 """
 
 from __future__ import annotations
@@ -35,9 +36,13 @@ CLASSES = (
     (re.compile(r"[0-9A-F]{24,}"), 3.0),
     (re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 3.9),
 )
-#: What looks random but is public: identifiers of the UUID form, digests named as such, samples, alphabets.
+#: Letters alone are only irregular if a window has this many capitals and as many small ones, unlike words and names.
+EACH_CASE = 8
+#: What looks random but is public: identifiers of the UUID form, digests named as such (in full), samples, alphabets.
 ALLOWED = re.compile(
-    r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|sha(?:1|256|384|512)-|example|abcdefghijklm|0123456789"
+    r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+    r"|sha1-[a-z0-9+/_-]{27}=?|sha256-[a-z0-9+/_-]{43}=?|sha384-[a-z0-9+/_-]{64}|sha512-[a-z0-9+/_-]{86}(?:==)?"
+    r"|wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|example|abcdefghijklm(?:nopqrstuvwxyz)?|0123456789"
 )
 
 
@@ -56,18 +61,22 @@ def entropy_windows(text: str, width: int = WINDOW) -> Iterator[float]:
         yield math.log2(width) - total / width
 
 
+def mixed(part: str) -> bool:
+    """Whether letters are mixed with digits, or capitals with small letters."""
+    digits = sum(c.isdigit() for c in part)
+    capitals, small = sum(c.isupper() for c in part), sum(c.islower() for c in part)
+    return capitals + small > 0 if digits else min(capitals, small) >= EACH_CASE
+
+
 def entropy_spans(text: str) -> Iterator[tuple[int, int]]:
     """Spans of `text` that are as irregular as keys, in order and apart from each other."""
     for candidate in CANDIDATE.finditer(text):
-        word = candidate.group()
-        if not re.search("[0-9]", word) or not re.search("[A-Za-z]", word) or ALLOWED.search(word):
-            continue
+        word = ALLOWED.sub(lambda m: " " * len(m[0]), candidate.group())
         marked = bytearray(len(word))
         for letters, least in CLASSES:
             for run in letters.finditer(word):
                 for at, bits in enumerate(entropy_windows(run.group()), run.start()):
-                    part = word[at : at + WINDOW]
-                    if bits >= least and sum(c.isdigit() for c in part) >= 3 and not part.isdigit():
+                    if bits >= least and mixed(word[at : at + WINDOW]):
                         marked[at : at + WINDOW] = b"\1" * WINDOW
         for span in re.finditer(b"\1+", bytes(marked)):
             yield candidate.start() + span.start(), candidate.start() + span.end()
@@ -76,15 +85,19 @@ def entropy_spans(text: str) -> Iterator[tuple[int, int]]:
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, end, index of its kind) of all secrets, in this order.
 
-    Known forms keep their spans. Of the irregular strings, those count that no known form touches.
+    Known forms keep their spans. Irregular strings are looked for in the text between them.
     """
     found = []
     for kind, (_, pattern, group, least) in enumerate(KNOWN_FORMS):
         if kind == 0 and ":" not in text and "=" not in text:
             continue
         found += [(*m.span(), kind) for m in pattern.finditer(text) if len(m.group(group)) >= least]
-    known = list(found)
-    found += [(a, b, 3) for a, b in entropy_spans(text) if not any(x < b and a < y for x, y, _ in known)]
+    parts, done = [], 0
+    for start, end, _ in sorted(found):
+        if end > done:
+            parts += [text[done:start], " " * (end - max(start, done))]
+            done = end
+    found += [(a, b, 3) for a, b in entropy_spans("".join(parts) + text[done:])]
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
