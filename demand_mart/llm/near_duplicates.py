@@ -5,14 +5,15 @@ in the collection. Improved consistent weighted sampling picks shingles of a tex
 two texts share a pick with a probability equal to their weighted Jaccard similarity. Texts
 that share all picks of a band are candidates, and their similarity is then computed in full.
 
-Candidates are never paired all with all. The most central text of a bucket meets all others.
-Then, in each turn, every class of a bucket is tested against the largest class and a random one,
-with other members each time, until a turn finds no new link.
+The most central text of a bucket meets all others first, which joins most of a group. Then all
+candidates that are still in different classes are compared, in blocks of bounded size. Within a
+block, only texts that share one of their rarest shingles can be similar enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ from demand_mart.llm.words import TermSet, word_hashes
 
 SHINGLE, SIMILAR = 5, 0.8
 BANDS, ROWS = 12, 3
-SPEAKERS = 2
+#: Texts of a bucket that are compared in one go; a larger bucket is split, and each of its blocks meets the others.
+BLOCK = 256
 #: A shingle counts as common from this share of texts on, and weighs less the more common it is.
 COMMON = 1e-3
 #: The random variables of the sampling come from a pool; a shingle's hash picks its own.
@@ -162,22 +164,65 @@ def similar_pairs(pairs: DataFrame, packed: DataFrame) -> DataFrame:
     return map_rows(texts.select("a", "b", "in_a", "in_b"), "a long, b long", rows)
 
 
-def pairs_between(classes: DataFrame, buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of texts to test in this turn: in each bucket, every class meets the largest one and a random one.
+def links_in_block(texts: list[dict]) -> Iterator[tuple[int, int]]:
+    """Links (a, b) that join all classes with similar texts here.
 
-    SPEAKERS members speak for a class in each of its buckets, others every turn.
+    `texts` have text_key, root, packed, and the part they belong to. If there are two parts, only texts of different parts meet.
+    Shingles are ordered by how many of the texts hold them. Similar texts share one of the first, up
+    to the place from which on too little would be left to share.
     """
-    members = buckets.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
-    lots = [F.min(F.struct(F.xxhash64("text_key", "bucket", F.lit(turn), F.lit(i)), "text_key"))["text_key"] for i in range(SPEAKERS)]
-    speakers = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.array(*lots).alias("speakers"))
-    lot = F.xxhash64("root", "bucket", F.lit(turn))
-    hosts = speakers.groupBy("bucket").agg(
-        F.max(F.struct("size", "root", "speakers")).alias("largest"), F.min(F.struct(lot, "root", "speakers")).alias("other"), F.count("*").alias("n")
+    lists = [unpacked(t["packed"]) for t in texts]
+    _, own, times = np.unique(np.concatenate([found for found, _ in lists]), return_inverse=True, return_counts=True)
+    roots, first_part, parted = [t["root"] for t in texts], texts[0]["part"], texts[0]["part"] != texts[-1]["part"]
+    holders: dict[int, list[int]] = {}
+    end = 0
+    for j, (_, weights) in enumerate(lists):
+        mine = own[end : end + len(weights)]
+        end += len(weights)
+        order = np.lexsort((mine, times[mine]))
+        left = np.cumsum(weights[order][::-1])[::-1]
+        needed = np.count_nonzero(left >= (SIMILAR - 1e-6) * left[0])
+        rarest = mine[order[:needed]]
+        rarest = rarest[times[rarest] > 1].tolist()
+        if not parted or texts[j]["part"] != first_part:
+            for i in {i for shingle in rarest for i in holders.get(shingle, ())}:
+                if roots[i] != roots[j] and similarity(texts[i]["packed"], texts[j]["packed"]) >= SIMILAR:
+                    yield texts[i]["text_key"], texts[j]["text_key"]
+                    gone, stays = roots[j], roots[i]
+                    roots = [stays if r == gone else r for r in roots]
+        if not parted or texts[j]["part"] == first_part:
+            for shingle in rarest:
+                holders.setdefault(shingle, []).append(j)
+
+
+def links_between(classes: DataFrame, buckets: DataFrame, packed: DataFrame) -> DataFrame:
+    """Links (a, b) between all classes that have similar texts in a common bucket.
+
+    The largest class of a bucket is put into parts of its own, which meet the parts of the rest but not each other.
+    """
+    members = written(
+        buckets.select("bucket", "text_key").join(classes.toDF("text_key", "root"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+    )
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("kinds")
+    )
+    small = F.col("n") <= BLOCK
+    rest = F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("largest.n")) / BLOCK)).cast("long")
+    large = F.when(small, 0).otherwise(F.ceil(F.col("largest.n") / BLOCK)).cast("long")
+    split = sizes.filter("kinds > 1").select("bucket", F.col("largest.root").alias("most"), rest.alias("rest"), large.alias("large"))
+    placed = members.join(split, "bucket").withColumn("lot", F.xxhash64("text_key", "bucket")).withColumn(
+        "part", F.expr("IF(root = most AND large > 0, rest + pmod(lot, large), pmod(lot, rest))")
     )
-    host = F.explode(F.array(*(F.struct(f"{h}.root", f"{h}.speakers") for h in ("largest", "other")))).alias("host")
-    meetings = speakers.join(hosts.filter("n > 1"), "bucket").select("root", "speakers", host).filter("root != host.root")
-    pairs = meetings.selectExpr("inline(arrays_zip(speakers, host.speakers))").toDF("one", "other")
-    return pairs.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
+    met = placed.select("bucket", "text_key", "root", "part", F.explode(F.expr("sequence(0L, IF(part < rest, rest + large, rest) - 1)")).alias("other"))
+    met = met.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "text_key", "root")
+    block = ["bucket", "low", "high"]
+    blocks = met.join(packed, "text_key").repartition(*block).sortWithinPartitions(*block, "part")
+
+    def rows(texts: Iterator[dict]) -> Iterator[tuple]:
+        for _, some in groupby(texts, lambda t: (t["bucket"], t["low"], t["high"])):
+            yield from links_in_block(list(some))
+
+    return map_rows(blocks, "a long, b long", rows)
 
 
 def text_key(text: str = "text") -> Column:
@@ -215,17 +260,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # At first every text is a class of its own, and the most central one of a bucket meets all others.
     central = buckets.groupBy("bucket").agg(F.max(F.struct("company", "text_key"))["text_key"].alias("host"))
     pairs = central.join(buckets, "bucket").filter("host != text_key")
-    tested = written(pairs.select(F.greatest("host", "text_key").alias("a"), F.least("host", "text_key").alias("b")).distinct())
-    new = links = written(similar_pairs(tested, packed))
-    turn, classes = 0, links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    while not (turn and new.isEmpty()):
-        if not new.isEmpty():
-            classes = connected_components(links)
-        turn += 1
-        pairs = written(pairs_between(classes, buckets, turn).join(tested, ["a", "b"], "left_anti"))
-        new = written(similar_pairs(pairs, packed))
-        links, tested = links.union(new), tested.union(pairs)
-    return classes
+    pairs = pairs.select(F.greatest("host", "text_key").alias("a"), F.least("host", "text_key").alias("b")).distinct()
+    classes = connected_components(similar_pairs(written(pairs), packed))
+    new = written(links_between(classes, buckets, packed))
+    return classes if new.isEmpty() else connected_components(classes.toDF("a", "b").union(new))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

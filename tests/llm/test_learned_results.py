@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,22 @@ def test_near_duplicates(spark, odd_root):
     assert ordered(near_duplicates.group_near_duplicates(docs).collect()) == ordered(want)
 
 
+def test_all_candidates_of_a_crowded_bucket_meet(spark):
+    """Two similar texts among many that are less alike, and a large class that only one of its members links to another text."""
+    pick = np.random.default_rng(1)
+    template = " ".join(f"t{i}" for i in range(100))
+    texts = [f"{template} " + " ".join(f"u{n}" for n in pick.integers(0, 10**9, 40)) for _ in range(700)]
+    texts.append(texts[7] + " and a few more words")
+    group = [f"{template} {' '.join(f'g{i}' for i in range(60))} " + " ".join(f"h{k}x{i}" for i in range(8)) for k in range(400)]
+    texts += [*group, group[5] + " " + " ".join(f"z{i}" for i in range(30))]
+    sampler = near_duplicates.Sampler((np.empty(0, np.uint64), np.empty(0)))
+    packed = spark.createDataFrame([(i, bytearray(sampler.packed(t))) for i, t in enumerate(texts)], "text_key long, packed binary")
+    buckets = spark.range(len(texts)).selectExpr("1L AS bucket", "id AS text_key")
+    classes = spark.createDataFrame([(i, 701) for i in range(702, 1101)], "node long, root long")
+    links = {tuple(sorted(r)) for r in near_duplicates.links_between(classes, buckets, packed).collect()}
+    assert links == {(7, 700), (706, 1101)}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_keep_columns(spark, odd_root, odd_texts, empty):
     docs = odd_texts.filter("false") if empty else odd_texts
