@@ -4,6 +4,8 @@ A shingle is five consecutive words. It weighs as much as it is frequent in its
 in the collection. Improved consistent weighted sampling picks shingles of a text such that
 two texts share a pick with a probability equal to their weighted Jaccard similarity. Texts
 that share all picks of a band are candidates, and their similarity is then computed in full.
+Texts also are similar if they share enough shingles without weights, so that neither the size of
+a group nor that of the collection decides. Copies of a text count once.
 
 The most central text of a bucket meets all others first, which joins most of a group. Then all
 candidates that are still in different classes are compared, in blocks of bounded size. Within a
@@ -101,26 +103,32 @@ class Sampler:
             weights = np.where(self.common[at] == found, weights * self.weights[at], weights)
         return found, weights
 
-    def bands(self, text: str | None) -> list[int]:
-        """One number for each band of picks; a text without words has none."""
+    def bands(self, text: str | None) -> set[int]:
+        """Numbers for the bands of picks, with weights and without; a text without words has none."""
         found, weights = self.weighted(text)
         if not len(found):
-            return []
+            return set()
         pool = (found >> np.uint64(20)).astype(np.int64) & (POOL - 1)
         value, level = PLAIN[pool], np.zeros((1, BANDS * ROWS))
+        out = self.joined(found, np.argmin(value, axis=0), level[0])
         if odd := np.flatnonzero(weights != 1).tolist():
             level = np.zeros(value.shape)
             log, own = np.log(weights[odd])[:, None], pool[odd]
             level[odd] = np.floor(log / R[own] + BETA[own])
             value[odd] = LOG_C[own] - R[own] * (level[odd] - BETA[own] + 1)
-        pick = np.argmin(value, axis=0)
-        level = level[pick, np.arange(len(pick))] if len(level) > 1 else level[0]
+            pick = np.argmin(value, axis=0)
+            out |= self.joined(found, pick, level[pick, np.arange(len(pick))])
+        return out
+
+    @staticmethod
+    def joined(found: np.ndarray, pick: np.ndarray, level: np.ndarray) -> set[int]:
+        """One number for the picks of each band."""
         picks = (found[pick] ^ level.astype(np.int64).view(np.uint64) * MIX).reshape(BANDS, ROWS)
         out = np.arange(1, BANDS + 1, dtype=np.uint64)
         for i in range(ROWS):
             out = (out ^ picks[:, i]) * MIX
             out ^= out >> np.uint64(31)
-        return out.view(np.int64).tolist()
+        return set(out.view(np.int64).tolist())
 
     def packed(self, text: str | None) -> bytes:
         """The shingles by half of their hash, then places and weights of those that don't weigh one, and their number."""
@@ -140,11 +148,12 @@ def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def similarity(a: bytes, b: bytes) -> float:
-    """The weighted Jaccard similarity of two packed texts."""
+    """The Jaccard similarity of two packed texts, with weights or without, whichever is higher."""
     (x, v), (y, w) = unpacked(a), unpacked(b)
     _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     shared = float(np.minimum(v[i], w[j]).sum())
-    return shared / max(float(v.sum() + w.sum()) - shared, 1e-9)
+    plain = len(i) / max(len(x) + len(y) - len(i), 1)
+    return max(plain, shared / max(float(v.sum() + w.sum()) - shared, 1e-9))
 
 
 def similar_pairs(pairs: DataFrame, packed: DataFrame) -> DataFrame:
@@ -181,7 +190,7 @@ def links_in_block(texts: list[dict]) -> Iterator[tuple[int, int]]:
         end += len(weights)
         order = np.lexsort((mine, times[mine]))
         left = np.cumsum(weights[order][::-1])[::-1]
-        needed = np.count_nonzero(left >= (SIMILAR - 1e-6) * left[0])
+        needed = max(np.count_nonzero(left >= (SIMILAR - 1e-6) * left[0]), int((1 - SIMILAR) * len(mine) + 1e-6) + 1)
         rarest = mine[order[:needed]]
         rarest = rarest[times[rarest] > 1].tolist()
         if not parted or texts[j]["part"] != first_part:
@@ -236,13 +245,13 @@ def text_key(text: str = "text") -> Column:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(text_key, root) of all texts that are similar to another; texts of one class have the same root."""
     spark = docs.sparkSession
-    texts = docs.select(text_key().alias("text_key"), "text")
-    sampler = spark.sparkContext.broadcast(Sampler(common_shingles(docs)))  # bounded, see common_shingles
+    texts = written(docs.select(text_key().alias("text_key"), "text").dropDuplicates(["text_key"]))
+    sampler = spark.sparkContext.broadcast(Sampler(common_shingles(texts)))  # bounded, see common_shingles
 
     def banded(some: Iterator[dict]) -> Iterator[tuple]:
         yield from ((r["text_key"], band) for r in some for band in sampler.value.bands(r["text"]))
 
-    found = written(map_rows(texts, "text_key long, bucket long", banded).distinct())
+    found = written(map_rows(texts, "text_key long, bucket long", banded))
     shared = found.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = found.join(shared, "bucket")
     # The text that the others of a group were copied from shares a bucket with more of them than they do with each other.
@@ -255,7 +264,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             if wanted.value.has(np.asarray([r["text_key"]]))[0]:
                 yield r["text_key"], sampler.value.packed(r["text"])
 
-    packed = written(map_rows(texts, "text_key long, packed binary", packed_texts).groupBy("text_key").agg(F.any_value("packed").alias("packed")))
+    packed = written(map_rows(texts, "text_key long, packed binary", packed_texts))
 
     # At first every text is a class of its own, and the most central one of a bucket meets all others.
     central = buckets.groupBy("bucket").agg(F.max(F.struct("company", "text_key"))["text_key"].alias("host"))

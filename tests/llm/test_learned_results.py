@@ -35,7 +35,7 @@ def test_quality(spark, small_root, odd_texts):
 def test_near_duplicates(spark, odd_root):
     docs = common.table(spark, odd_root, "documents")
     rows = docs.select("doc_id", "text").collect()
-    sampler = near_duplicates.Sampler(near_duplicates.common_shingles(docs))
+    sampler = near_duplicates.Sampler(near_duplicates.common_shingles(docs.dropDuplicates(["text"])))
     packed = [sampler.packed(r.text) for r in rows]
     holders: dict = {}
     for i, own in enumerate(packed):
@@ -62,6 +62,14 @@ def test_near_duplicates(spark, odd_root):
     assert ordered(near_duplicates.group_near_duplicates(docs).collect()) == ordered(want)
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_group_and_table_size_do_not_decide(spark, copies):
+    """A text and one with a few other words are similar, alone in a table and beside many copies."""
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([*[(i, text) for i in range(copies)], (99, text + " and some more words")], "doc_id long, text string")
+    assert {r.group_size for r in near_duplicates.group_near_duplicates(docs).collect()} == {copies + 1}
+
+
 def test_all_candidates_of_a_crowded_bucket_meet(spark):
     """Two similar texts among many that are less alike, and a large class that only one of its members links to another text."""
     pick = np.random.default_rng(1)
