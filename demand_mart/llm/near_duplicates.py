@@ -31,6 +31,8 @@ BANDS, ROWS = 12, 3
 BLOCK = 256
 #: A shingle counts as common from this share of texts on, and weighs less the more common it is.
 COMMON = 1e-3
+#: Shingles are first counted in cells that many of them share, and the cells are sent in parts.
+CELLS, CELL_PART = 1 << 21, 1 << 14
 #: The random variables of the sampling come from a pool; a shingle's hash picks its own.
 POOL = 1 << 16
 _random = np.random.default_rng(9)
@@ -55,35 +57,63 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(out, return_counts=True)
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles in at least a COMMON share of texts, and their weights; all others weigh one.
+def crowded_cells(texts: DataFrame, least: float) -> np.ndarray:
+    """Whether at least `least` shingles of `texts` fall into each of CELLS cells.
 
-    A shingle with that share overall has it in at least one block of texts, so only those of
-    each block are counted together. There are no more of them than shingles in 1 / COMMON texts.
+    A shingle in that many texts always is in such a cell, however the texts are split.
     """
 
-    def rows(texts: Iterator[dict]) -> Iterator[tuple]:
-        held, size, n = [], 0, 0
+    def rows(some: Iterator[dict]) -> Iterator[tuple]:
+        held = np.zeros(CELLS, np.uint32)
+        for row in some:
+            np.add.at(held, cell(shingles(row["text"])[0]), 1)
+        yield from ((i, part.tobytes()) for i, part in enumerate(held.reshape(-1, CELL_PART)) if part.any())
+
+    def summed(parts: Iterator[dict]) -> Iterator[tuple]:
+        sums: dict[int, np.ndarray] = {}
+        for row in parts:
+            sums[row["part"]] = sums.get(row["part"], 0) + np.frombuffer(row["held"], np.uint32).astype(np.int64)
+        yield from ((i, np.packbits(n >= least).tobytes()) for i, n in sums.items())
+
+    out = np.zeros((CELLS // CELL_PART, CELL_PART), bool)
+    held = map_rows(texts.select("text"), "part int, held binary", rows).repartition("part")
+    for row in map_rows(held, "part int, bits binary", summed).collect():  # CELLS bits at most
+        out[row.part] = np.unpackbits(np.frombuffer(row.bits, np.uint8))
+    return out.ravel()
+
 
-        def frequent() -> Iterator[tuple]:
-            kinds, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= max(2, COMMON * n)
-            yield from zip(kinds[often].view(np.int64).tolist(), times[often].tolist(), strict=True)
-            yield 0, n
+def cell(found: np.ndarray) -> np.ndarray:
+    return (found & np.uint64(CELLS - 1)).astype(np.int64)
 
-        for row in texts:
-            held.append(shingles(row["text"])[0])
-            size, n = size + len(held[-1]), n + 1
+
+def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles in at least a COMMON share of `texts`, and their weights; all others weigh one.
+
+    Those in crowded cells are counted exactly. There are no more common ones than shingles in 1 / COMMON texts.
+    """
+    total = texts.count()
+    least = max(2, COMMON * total)
+    crowded = texts.sparkSession.sparkContext.broadcast(crowded_cells(texts, least))
+
+    def rows(some: Iterator[dict]) -> Iterator[tuple]:
+        held, size = [], 0
+
+        def counted() -> Iterator[tuple]:
+            if held:
+                kinds, times = np.unique(np.concatenate(held), return_counts=True)
+                yield from zip(kinds.view(np.int64).tolist(), times.tolist(), strict=True)
+
+        for row in some:
+            found = shingles(row["text"])[0]
+            held.append(found[crowded.value[cell(found)]])
+            size += len(held[-1])
             if size > 4_000_000:
-                yield from frequent()
-                held, size, n = [], 0, 0
-        if n:
-            yield from frequent()
-
-    counted = written(map_rows(docs.select("text"), "shingle long, n long", rows).groupBy("shingle").agg(F.sum("n").alias("n")))
-    total = counted.filter("shingle = 0").agg(F.sum("n")).first()[0] or 0
-    often = counted.filter((F.col("shingle") != 0) & (F.col("n") >= max(2, COMMON * total)))
-    shingle, n = (c.to_numpy() for c in often.select("shingle", "n").toArrow().columns)
+                yield from counted()
+                held, size = [], 0
+        yield from counted()
+
+    counts = map_rows(texts.select("text"), "shingle long, n long", rows).groupBy("shingle").agg(F.sum("n").alias("n"))
+    shingle, n = (c.to_numpy() for c in counts.filter(F.col("n") >= least).toArrow().columns)
     return shingle.view(np.uint64), np.log(total / n) / np.log(1 / COMMON)
 
 

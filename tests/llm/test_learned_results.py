@@ -70,6 +70,16 @@ def test_group_and_table_size_do_not_decide(spark, copies):
     assert {r.group_size for r in near_duplicates.group_near_duplicates(docs).collect()} == {copies + 1}
 
 
+def test_weights_do_not_depend_on_the_split(spark):
+    """A phrase in 0.3 % of the texts is common, also where each partition has it once at most."""
+    texts = [(f"a{i} b{i} c{i} d{i} e{i}" if i % 333 else "one phrase that many have",) for i in range(3_000)]
+    docs = spark.createDataFrame(texts, "text string")
+    for parts in (1, 20):
+        found, weights = near_duplicates.common_shingles(docs.repartition(parts))
+        assert found.tolist() == near_duplicates.shingles(texts[0][0])[0].tolist()
+        assert weights == pytest.approx(np.log(3_000 / 10) / np.log(1_000))
+
+
 def test_all_candidates_of_a_crowded_bucket_meet(spark):
     """Two similar texts among many that are less alike, and a large class that only one of its members links to another text."""
     pick = np.random.default_rng(1)
