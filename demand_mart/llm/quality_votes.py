@@ -45,8 +45,7 @@ def term_counts(text: str) -> np.ndarray:
     five = three[:-2] * np.uint32(2654435761) ^ three[2:]
     terms = np.concatenate([three * np.uint32(2654435761), five * np.uint32(2246822519)]) >> np.uint32(12)
     counts = np.bincount(terms % TERMS, minlength=TERMS + REPEATS).astype(np.float32)
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)[:-7:3] if len(data) < 60_000 else np.lib.stride_tricks.sliding_window_view(data, 8)[:-7:7]
-    passages = np.ascontiguousarray(words).view(np.uint64).ravel()
+    passages = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)[:-7]).view(np.uint64).ravel()
     new = len(np.unique(passages)) / max(1, len(passages))
     counts[TERMS:] = (1 - new) * len(data), new * len(data)
     return counts

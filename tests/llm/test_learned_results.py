@@ -32,6 +32,15 @@ def test_quality(spark, small_root, odd_texts):
     assert quality_votes.score_quality(odd_texts, model).filter("score BETWEEN 0 AND 1").count() == odd_texts.count()
 
 
+@pytest.mark.parametrize("length", [1_000, 1_001, 40_000, 40_001])
+def test_repeats_count_at_any_distance(length):
+    """A text that is there twice is half new, whatever its length."""
+    pick = np.random.default_rng(2)
+    text = "".join(map(chr, pick.integers(33, 127, length)))
+    repeated, new = quality_votes.term_counts(text * 2)[quality_votes.TERMS :]
+    assert repeated / (repeated + new) == pytest.approx(0.5, abs=0.01)
+
+
 def test_near_duplicates(spark, odd_root):
     docs = common.table(spark, odd_root, "documents")
     rows = docs.select("doc_id", "text").collect()
