@@ -66,13 +66,13 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Where the stretches of strings with one anchor start, their anchors, and whether the text may repeat itself within a string's length.
+def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the stretches of strings with one anchor start, their anchors, and whether each stretch holds its anchor more than once.
 
-    The last start closes the last stretch.
+    The last start closes the last stretch. Only a stretch that holds its anchor again can hold equal strings.
     """
     if len(data) < length:
-        return np.zeros(1, np.int64), np.empty(0, np.int64), False
+        return np.zeros(1, np.int64), np.empty(0, np.int64), np.empty(0, bool)
     width = min(64, length // 2)
     hashes = rolling_hashes(np.frombuffer(data, np.uint8), width)
     span = length - width + 1
@@ -81,10 +81,17 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, bool]:
     sizes = np.diff(starts)
     if sizes.max() > STARTS:
         starts = np.concatenate([*(np.arange(a, b, STARTS) for a, b in zip(starts, starts[1:], strict=False)), starts[-1:]])
-    # If two strings less than their length apart are equal, so are the hashes from some point of this grid on.
-    grid = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, (0, length)), length)[: len(hashes) : span]
-    near = bool((grid[:, 1:] == grid[:, :1]).any())
-    return starts, least[starts[:-1]].view(np.int64), near
+    found = least[starts[:-1]]
+    kinds, own = np.unique(found, return_inverse=True)
+    ends = np.zeros(1 << 16, bool)
+    ends[kinds & np.uint64(0xFFFF)] = True
+    at = np.flatnonzero(ends[hashes & np.uint64(0xFFFF)])  # all anchors, and a few others
+    kind = np.minimum(np.searchsorted(kinds, hashes[at]), len(kinds) - 1)
+    anchor = kinds[kind] == hashes[at]
+    # Places of each anchor in order, one anchor after the other.
+    places = np.sort(kind[anchor] * len(data) + at[anchor])
+    first, last = own * len(data) + starts[:-1], own * len(data) + starts[1:] + span - 1
+    return starts, found.view(np.int64), np.searchsorted(places, last) - np.searchsorted(places, first) > 1
 
 
 def previous_and_next(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +138,7 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     def all_anchors(texts: Iterator[dict]) -> Iterator[tuple]:
         for row in texts:
             _, found, near = anchors((row["text"] or "").encode(), length)
-            yield from ((a, 1 + near) for a in found.tolist())
+            yield from zip(found.tolist(), (1 + near).tolist(), strict=True)
 
     counted = map_rows(docs.select("text"), "term long, n long", all_anchors).groupBy("term").agg(F.sum("n").alias("n"))
     again = docs.sparkSession.sparkContext.broadcast(TermSet(counted.filter("n > 1").select("term"), SELECTED))
@@ -142,7 +149,7 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
             starts, found, near = anchors(data, length)
             for i in np.flatnonzero(again.value.has(found)).tolist():
                 a, b = int(starts[i]), int(starts[i + 1])
-                yield int(found[i]), xxhash.xxh3_64_intdigest(data[a : b - 1 + length]) - (1 << 63), b - a, row["doc_id"], row["text_hash"], a, near
+                yield int(found[i]), xxhash.xxh3_64_intdigest(data[a : b - 1 + length]) - (1 << 63), b - a, row["doc_id"], row["text_hash"], a, bool(near[i])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(map_rows(
