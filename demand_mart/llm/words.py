@@ -25,17 +25,21 @@ def _place_values(longest: int) -> np.ndarray:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit number for each word of the text, equal for equal words."""
-    letters = LETTERS[np.frombuffer((text or "").encode(), np.uint8)]
+    return hashes_and_starts(LETTERS[np.frombuffer((text or "").encode(), np.uint8)])[0]
+
+
+def hashes_and_starts(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit number for each run of bytes other than zero, equal for equal runs, and where the runs start."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], letters != 0, [False]])))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), starts
     letters = letters[letters != 0]
     firsts = np.cumsum(lengths) - lengths
     place = np.arange(len(letters)) - np.repeat(firsts, lengths)
     out = np.add.reduceat(BYTE_VALUES[letters] * _place_values(int(lengths.max()))[place], firsts)
     out = (out ^ out >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return (out ^ out >> np.uint64(32)).view(np.int64)
+    return (out ^ out >> np.uint64(32)).view(np.int64), starts
 
 
 class TermSet:
