@@ -161,10 +161,15 @@ class Sampler:
         return set(out.view(np.int64).tolist())
 
     def packed(self, text: str | None) -> bytes:
-        """The shingles by half of their hash, then places and weights of those that don't weigh one, and their number."""
+        """The shingles by half of their hash, then places and weights of those that don't weigh one, and their number.
+
+        Shingles of a long text that agree in that half count as one, with the weight of both.
+        """
         found, weights = self.weighted(text)
+        found, first = np.unique((found >> np.uint64(32)).astype(np.uint32), return_index=True)
+        weights = np.add.reduceat(weights, first) if len(first) else weights
         odd = np.flatnonzero(weights != 1).astype(np.uint32)
-        parts = (found >> np.uint64(32)).astype(np.uint32), odd, weights[odd].astype(np.float32), np.uint32([len(odd)])
+        parts = found, odd, weights[odd].astype(np.float32), np.uint32([len(odd)])
         return b"".join(p.tobytes() for p in parts)
 
 

@@ -239,6 +239,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     )
     spans = F.array_sort(F.collect_list(F.struct("first", "last")))
     matches = matches.filter(F.col("earlier") == keep_first).groupBy("anchor", "content").agg(spans.alias("matched"))
+    # Strings that start side by side were matched one by one; they leave as one run.
+    matches = matches.withColumn("matched", F.expr("""
+        zip_with(
+            filter(matched, (m, i) -> i = 0 OR get(matched, i - 1).last < m.first),
+            filter(matched, (m, i) -> i = size(matched) - 1 OR get(matched, i + 1).first > m.last),
+            (a, b) -> named_struct('first', a.first, 'last', b.last))
+    """))
     known = contents.join(matches, ["anchor", "content"], "left").filter("copies > 1 OR matched IS NOT NULL")
     known = known.select(F.col("anchor").alias("a"), F.col("content").alias("c"), "copies", "original", "matched")
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("n").alias("last")))

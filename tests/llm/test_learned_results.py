@@ -71,6 +71,15 @@ def test_near_duplicates(spark, odd_root):
     assert ordered(near_duplicates.group_near_duplicates(docs).collect()) == ordered(want)
 
 
+def test_very_long_near_copies(spark):
+    """Texts so long that some of their shingles agree in half of their hash."""
+    pick = np.random.default_rng(6)
+    words = [f"w{i}" for i in pick.integers(0, 10**6, 150_000)]
+    texts = [" ".join(words), " ".join(words[:140_000]), " ".join(words[5_000:] + ["end"]), " ".join(words[:40_000])]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert ordered(got) == [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1)]
+
+
 @pytest.mark.parametrize("copies", [1, 50])
 def test_group_and_table_size_do_not_decide(spark, copies):
     """A text and one with a few other words are similar, alone in a table and beside many copies."""
