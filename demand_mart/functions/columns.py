@@ -44,11 +44,6 @@ def parse_number(c: str | Column) -> Column:
     return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("int"))
 
 
-def is_number(c: str | Column) -> Column:
-    """True when :func:`parse_number` reads the text as a number."""
-    return parse_number(c).isNotNull()
-
-
 def parse_wallclock(c: str | Column, fmt: str = STAMP_FORMAT) -> Column:
     """Parse a stamp as wall-clock ``timestamp_ntz``: no zone shift, NULL when invalid."""
     c = col(c)
@@ -97,8 +92,3 @@ def load_time(year: str = "etl_year", month: str = "etl_month", day: str = "etl_
         F.substring(t, 3, 2).try_cast("int"),
         F.substring(t, 5, 2).try_cast("decimal(8,6)"),
     )
-
-
-def sum_or_null(c: str | Column) -> Column:
-    """SUM as bigint: NULL when there are no rows or only NULLs (never 0 for 'absent')."""
-    return F.sum(col(c).cast("long"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import (
-    START_FORMAT, join_key, load_date, pad_code, parse_date, parse_number, parse_wallclock,
+    START_FORMAT, join_key, load_date, load_time, pad_code, parse_date, parse_number, parse_wallclock,
 )
 from demand_mart.functions.joins import broadcast_if_small, small_broadcast
 from demand_mart.schemas import (
@@ -75,6 +75,11 @@ def current_records(typed: DataFrame) -> DataFrame:
     return keyed.join(latest, [*RUN_PARTITION, "load_date"], "left_semi")
 
 
+def load_times(current: DataFrame) -> DataFrame:
+    """When each run's records were last delivered: run_type, plant, run_ts and load_ts."""
+    return current.groupBy("run_type", "plant", "run_ts").agg(F.max(load_time()).alias("load_ts"))
+
+
 def payload_slots(payload: Column) -> Column:
     """The 217 day slots of a payload, 28 characters each.
 

@@ -95,3 +95,25 @@ def comparison_links(links: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stale_runs(headers: DataFrame, mart_loads: DataFrame, load_times: DataFrame) -> DataFrame:
+    """SY runs at or below their plant's mark whose mart rows are missing or older than their input.
+
+    A run's input are its own current records and those of the runs it is
+    compared with. ``load_times`` (run_type, plant, run_ts, load_ts) says when
+    each run's records were last delivered. The run lists are small: a row per
+    run, not per record.
+    """
+    runs = sy_runs(headers).select("plant", "run_ts", "run_stamp")
+    old = runs.join(broadcast_if_small(high_water_marks(mart_loads)), "plant").where(F.col("run_ts") <= F.col("mark")).drop("mark")
+    links = comparison_links(comparison_runs(headers)).select("plant", "run_ts", "cmp_type", "cmp_ts")
+    own = runs.select("plant", "run_ts", F.lit(WEEKLY_RUN).alias("cmp_type"), F.col("run_ts").alias("cmp_ts"))
+    times = load_times.groupBy("plant", F.col("run_type").alias("cmp_type"), F.col("run_ts").alias("cmp_ts")).agg(F.max("load_ts").alias("load_ts"))
+    inputs = (links.unionByName(own).join(times, ["plant", "cmp_type", "cmp_ts"])
+                   .groupBy("plant", "run_ts").agg(F.max("load_ts").alias("_delivered")))
+    loaded = (mart_loads.groupBy(pad_code("plant").alias("plant"), F.col("run_ts").cast("timestamp_ntz").alias("run_ts"))
+                        .agg(F.max(F.col("loaded_at").cast("timestamp_ntz")).alias("_loaded")))
+    return (old.join(loaded, ["plant", "run_ts"], "left").join(inputs, ["plant", "run_ts"], "left")
+               .where(F.col("_loaded").isNull() | (F.col("_delivered") > F.col("_loaded")))
+               .select("plant", "run_ts", "run_stamp"))

@@ -6,9 +6,10 @@ the flow. Each job is safe to repeat and to resume after a stop:
 * ingest replaces a run partition only with rows of an equal or later load
   day than the one stored (a partition log remembers which day it holds), so
   a re-applied or late-arriving old day never overwrites newer data;
-* the mart build stores whole (plant, run stamp) partitions and then logs
-  the runs; rebuilding a partition replaces it, so a stop between the two
-  steps neither duplicates nor loses a run.
+* the mart build writes rows to a folder that no reader knows. The new
+  version of the load log names that folder for each run built, and readers
+  only see what the log names. Rows and log entries so appear in one step:
+  a stop neither repeats nor loses a run, and a rebuilt run replaces the old.
 """
 
 from __future__ import annotations
@@ -18,19 +19,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from demand_mart.functions.columns import load_date
-from demand_mart.functions.joins import broadcast_if_small, small_broadcast
+from demand_mart.functions.columns import load_date, load_time, parse_wallclock
+from demand_mart.functions.joins import broadcast_if_small, small_broadcast, small_table
 from demand_mart.operators import mart as M
 from demand_mart.operators import records as R
 from demand_mart.operators import runs as RU
 from demand_mart.operators import workdays as W
 from demand_mart.schemas import (
-    CARRIER_SCHEMA, DAILY_SCHEMA, HEADER_SCHEMA, MART_COLUMNS,
-    MART_LOADS_SCHEMA, MART_PARTITION, MART_SCHEMA, PARTITION_LOG_SCHEMA, QUANTITIES,
-    RUN_PARTITION,
+    APPLIED_LOADS_SCHEMA, CARRIER_SCHEMA, DAILY_SCHEMA, HEADER_SCHEMA, MART_COLUMNS, MART_LOADS_SCHEMA,
+    MART_LOG_SCHEMA, MART_PARTITION, MART_SCHEMA, PARTITION_LOG_SCHEMA, QUANTITIES, RUN_PARTITION,
 )
 from demand_mart.sources import storage as S
 
@@ -61,8 +62,8 @@ class Warehouse:
         return self.table("partition_log")
 
     @property
-    def applied_days(self) -> str:
-        return self.table("applied_days")
+    def applied_loads(self) -> str:
+        return self.table("applied_loads")
 
     @property
     def workdays(self) -> str:
@@ -86,21 +87,21 @@ def stored_tables(spark: SparkSession, wh: Warehouse) -> M.DemandTables:
     return M.DemandTables(
         headers=S.read_or_empty(spark, wh.headers, HEADER_SCHEMA),
         daily=S.read_or_empty(spark, wh.daily, DAILY_SCHEMA),
-        carriers=S.read_or_empty(spark, wh.carriers, CARRIER_SCHEMA),
+        carriers=S.read_current(spark, wh.carriers, CARRIER_SCHEMA),
     )
 
 
 def seed_carriers(spark: SparkSession, wh: Warehouse, known: DataFrame) -> None:
     """Start the carrier dimension from carriers stored by earlier deliveries."""
-    if not S.path_exists(spark, wh.carriers):
-        R.merge_carriers(known.limit(0), known).write.mode("overwrite").parquet(wh.carriers)
+    if not S.is_stored(spark, wh.carriers):
+        S.replace_table(spark, R.merge_carriers(known.limit(0), known), wh.carriers)
 
 
 def seed_mart_loads(spark: SparkSession, wh: Warehouse, loads: DataFrame) -> None:
     """Start the mart load log from an existing log of loaded runs."""
-    if not S.path_exists(spark, wh.mart_loads):
-        (loads.select(*[F.col(f.name).cast(f.dataType) for f in MART_LOADS_SCHEMA.fields])
-              .write.mode("overwrite").parquet(wh.mart_loads))
+    if not S.is_stored(spark, wh.mart_loads):
+        loads = loads.select(*[F.col(f.name).cast(f.dataType) for f in MART_LOADS_SCHEMA.fields])
+        S.replace_table(spark, loads.withColumn("batch", F.lit(None).cast("string")), wh.mart_loads)
 
 
 # ---------------------------------------------------------------- ingest
@@ -120,8 +121,8 @@ def load_report(headers: DataFrame, daily: DataFrame, log: DataFrame) -> DataFra
 
 def _winning_partitions(batch: DataFrame, log: DataFrame) -> DataFrame:
     """Partitions of the batch whose latest day is at least the stored day, with that day."""
-    latest = batch.groupBy(*RUN_PARTITION).agg(F.max("load_date").alias("load_date"))
-    stored = log.withColumnRenamed("load_date", "_stored")
+    latest = batch.groupBy(*RUN_PARTITION).agg(F.max("load_date").alias("load_date"), F.max(load_time()).alias("load_ts"))
+    stored = log.select(*RUN_PARTITION, F.col("load_date").alias("_stored"))
     return (latest.join(stored, list(RUN_PARTITION), "left")
                   .where(F.col("_stored").isNull() | (F.col("load_date") >= F.col("_stored")))
                   .drop("_stored"))
@@ -140,30 +141,29 @@ def ingest_days(spark: SparkSession, wh: Warehouse, records: DataFrame, days=Non
         on_day = [(F.col("etl_year") == d.year) & (F.col("etl_month") == d.month) & (F.col("etl_day") == d.day) for d in days]
         records = records.where(reduce(Column.__or__, on_day, F.lit(False)))
     typed = R.typed_records(records).withColumn("load_date", load_date())
-    log = S.read_or_empty(spark, wh.partition_log, PARTITION_LOG_SCHEMA)
+    log = S.read_current(spark, wh.partition_log, PARTITION_LOG_SCHEMA)
 
     # The small list of winning partitions is written once, so every later
     # step (and a restart) sees the same decision.
     winners_path = wh.scratch("winners")
     _winning_partitions(typed, log).write.parquet(winners_path)
     winners = spark.read.schema(PARTITION_LOG_SCHEMA).parquet(winners_path)
-    rows = typed.join(small_broadcast(winners), [*RUN_PARTITION, "load_date"], "left_semi")
+    rows = typed.join(small_broadcast(winners.drop("load_ts")), [*RUN_PARTITION, "load_date"], "left_semi")
 
     found = R.carriers_from_records(typed)
-    stored = S.read_or_empty(spark, wh.carriers, CARRIER_SCHEMA)
-    S.replace_table(spark, R.merge_carriers(found, stored), wh.carriers)
+    merged = R.merge_carriers(found, S.read_current(spark, wh.carriers, CARRIER_SCHEMA))
+    S.replace_table(spark, merged, wh.carriers)
     S.write_partitions(R.daily_quantities(rows), wh.daily, RUN_PARTITION)
     S.write_partitions(R.run_headers(rows), wh.headers, RUN_PARTITION)
 
-    new_log = (log.join(winners, list(RUN_PARTITION), "left_anti").unionByName(winners))
-    S.replace_table(spark, new_log, wh.partition_log)
+    S.replace_table(spark, log.join(winners, list(RUN_PARTITION), "left_anti").unionByName(winners), wh.partition_log)
 
     return _stored_report(spark, wh, winners)
 
 
 def _stored_report(spark: SparkSession, wh: Warehouse, partitions: DataFrame | None = None) -> DataFrame:
     tables = stored_tables(spark, wh)
-    log = S.read_or_empty(spark, wh.partition_log, PARTITION_LOG_SCHEMA)
+    log = S.read_current(spark, wh.partition_log, PARTITION_LOG_SCHEMA)
     headers, daily = tables.headers, tables.daily
     if partitions is not None:
         keys = broadcast_if_small(partitions.select(*RUN_PARTITION))
@@ -185,41 +185,59 @@ def ingest_all_loads(spark: SparkSession, wh: Warehouse, records: DataFrame,
     Days are applied in ascending steps of ``days_per_step`` (all at once by
     default): within a step the latest day of each partition wins, and a step
     never replaces a partition holding a later day, so the result is the same
-    for any step size. A day is recorded once it is applied, so a later call
-    starts with the first day that isn't; a step that stopped half-way is
-    applied again as a whole.
+    for any step size. Loads are recorded by day, time and number of records
+    once they are applied. A later call starts with the first day that isn't
+    complete, so files that arrive for a day already applied are not lost:
+    the whole day is applied again, as is a step that stopped half-way.
     """
-    applied = S.read_or_empty(spark, wh.applied_days, "load_date date")
-    done = {r[0] for r in applied.collect()}
-    days = [d for d in load_days(records) if d not in done]
+    loads = small_table(loads_of(records))
+    applied = S.read_or_empty(spark, wh.applied_loads, APPLIED_LOADS_SCHEMA)
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"a.{c}")) for c in loads.columns]
+    new = small_table(loads.alias("n").join(applied.alias("a"), reduce(Column.__and__, same), "left_anti"))
+    days = [r[0] for r in new.select("load_date").distinct().orderBy("load_date").collect()]
     step = days_per_step or max(len(days), 1)
     for i in range(0, len(days), step):
         ingest_days(spark, wh, records, days[i:i + step])
-        (spark.createDataFrame([(d,) for d in days[i:i + step]], "load_date date").coalesce(1)
-              .write.mode("append").parquet(wh.applied_days))
+        (new.where(F.col("load_date").isin(days[i:i + step])).coalesce(1)
+            .write.mode("append").parquet(wh.applied_loads))
     return _stored_report(spark, wh)
 
 
+def loads_of(records: DataFrame) -> DataFrame:
+    """The loads that delivered the records: day, time and number of records."""
+    return records.groupBy(load_date().alias("load_date"), "etl_time").agg(F.count(F.lit(1)).alias("records"))
+
+
 # ---------------------------------------------------------------- mart
 
+def mart_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The log of loaded runs, each with the folder of its rows."""
+    return S.read_current(spark, wh.mart_loads, MART_LOG_SCHEMA)
+
+
 def marks_of(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """High-water marks from the mart load log."""
-    return RU.high_water_marks(S.read_or_empty(spark, wh.mart_loads, MART_LOADS_SCHEMA))
+    return RU.high_water_marks(mart_log(spark, wh))
 
 
-def _store_runs(spark: SparkSession, wh: Warehouse, tables: M.DemandTables, targets: DataFrame,
-                before_log: Callable[[DataFrame], None] | None = None) -> None:
-    """Build the target runs, store their partitions, then log them as loaded.
+def store_runs(spark: SparkSession, wh: Warehouse, tables: M.DemandTables, targets: DataFrame,
+               before_log: Callable[[DataFrame], None] | None = None, only: bool = False) -> DataFrame:
+    """Build the target runs and put them into the mart in one step; returns their stored rows.
 
-    ``before_log`` gets the stored rows first. Whatever it stores is there once
-    a run is logged; after a stop the runs are still pending and built again.
+    ``before_log`` gets the rows before the log names them. Whatever it stores
+    is there once a run is logged; after a stop the runs are built again. With
+    ``only``, all runs that are not built now leave the mart and its log.
     """
+    batch = uuid.uuid4().hex[:12]
     rows = M.mart_rows(tables, targets.select("plant", "run_ts"))
-    S.write_partitions(rows, wh.mart, MART_PARTITION)
+    folder = f"{wh.mart}/batch={batch}"
+    rows.hint("rebalance", *MART_PARTITION).write.partitionBy(*MART_PARTITION).parquet(folder)
+    stored = spark.read.schema(MART_SCHEMA).parquet(folder).select(*MART_COLUMNS)
     if before_log:
-        before_log(stored_mart_rows(spark, wh, targets))
-    (targets.select("plant", "run_stamp", "run_ts", F.localtimestamp().alias("loaded_at"))
-            .write.mode("append").parquet(wh.mart_loads))
+        before_log(stored)
+    new = targets.select("plant", "run_stamp", "run_ts", F.localtimestamp().alias("loaded_at"), F.lit(batch).alias("batch"))
+    S.replace_table(spark, new if only else mart_log(spark, wh).unionByName(new), wh.mart_loads)
+    return stored
 
 
 def _materialize(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
@@ -239,34 +257,55 @@ def build_mart(spark: SparkSession, wh: Warehouse, tables: M.DemandTables,
     targets = _materialize(spark, wh, pending.select("plant", "run_ts", "run_stamp"), "pending")
     if targets.isEmpty():
         return S.empty_frame(spark, MART_SCHEMA)
-    _store_runs(spark, wh, tables, targets, before_log)
-    return stored_mart_rows(spark, wh, targets)
+    return store_runs(spark, wh, tables, targets, before_log)
 
 
-def stored_mart_rows(spark: SparkSession, wh: Warehouse, runs: DataFrame | None = None) -> DataFrame:
-    """Rows of the stored mart, optionally only of ``runs`` (plant, run_stamp, run_ts)."""
-    mart = S.read_or_empty(spark, wh.mart, MART_SCHEMA)
-    if runs is not None:
-        keys = broadcast_if_small(runs.select("plant", "run_stamp", "run_ts"))
-        mart = mart.join(keys, ["plant", "run_stamp", "run_ts"], "left_semi")
-    return mart.select(*MART_COLUMNS)
+def stored_mart_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The rows of the stored mart: of each logged run, those that were stored last.
+
+    The join names whole partitions, so only those that the log knows are read.
+    """
+    own = Window.partitionBy("plant", "run_stamp").orderBy(F.desc("loaded_at"), F.desc("batch"))
+    current = (mart_log(spark, wh).where(F.col("batch").isNotNull()).withColumn("_last", F.row_number().over(own))
+                                  .where(F.col("_last") == 1).select("plant", "run_stamp", "batch"))
+    schema = T.StructType([*MART_SCHEMA.fields, T.StructField("batch", T.StringType())])
+    mart = S.read_or_empty(spark, wh.mart, schema)
+    return mart.join(broadcast_if_small(current), ["plant", "run_stamp", "batch"], "left_semi").select(*MART_COLUMNS)
 
 
 def rebuild_mart(spark: SparkSession, wh: Warehouse, tables: M.DemandTables) -> DataFrame:
-    """Rebuild the mart from scratch for every SY run, replacing the whole stored table."""
-    rows = M.mart_rows(tables)
-    (rows.hint("rebalance", *MART_PARTITION).write.partitionBy(*MART_PARTITION)
-         .mode("overwrite").parquet(wh.mart))
-    return stored_mart_rows(spark, wh)
+    """Rebuild the mart from scratch for every SY run; runs that no longer exist leave it."""
+    targets = _materialize(spark, wh, RU.sy_runs(tables.headers).select("plant", "run_ts", "run_stamp"), "all")
+    return store_runs(spark, wh, tables, targets, only=True)
+
+
+def repair_mart(spark: SparkSession, wh: Warehouse, tables: M.DemandTables, load_times: DataFrame) -> DataFrame:
+    """Rebuild the runs that the incremental build skipped or that later deliveries made stale.
+
+    ``load_times`` holds run_type, plant, run_ts and load_ts, the time of the
+    last load that a run's current records came with. Returns the rows of the
+    rebuilt runs; a second call finds none, and the partitions of all other
+    runs stay as they are.
+    """
+    stale = RU.stale_runs(tables.headers, mart_log(spark, wh), load_times)
+    targets = _materialize(spark, wh, stale, "stale")
+    if targets.isEmpty():
+        return S.empty_frame(spark, MART_SCHEMA)
+    return store_runs(spark, wh, tables, targets)
+
+
+def stored_load_times(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Load times of the stored runs, for :func:`repair_mart`."""
+    log = S.read_current(spark, wh.partition_log, PARTITION_LOG_SCHEMA)
+    return log.select("run_type", "plant", parse_wallclock("run_stamp").alias("run_ts"), "load_ts")
 
 
 def mart_catch_up(spark: SparkSession, wh: Warehouse, tables: M.DemandTables,
                   max_rounds: int | None = None) -> DataFrame:
     """Build one run per plant per round (each plant's oldest pending) until none is pending.
 
-    A round stores its partitions before logging its runs; after a stop the
-    next round recomputes the same pending runs from the stored log and
-    replaces their partitions, so no run is repeated or skipped.
+    Rows and log entries of a round appear in one step. After a stop, the next
+    call goes on with the runs that are still pending.
     """
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
@@ -275,7 +314,7 @@ def mart_catch_up(spark: SparkSession, wh: Warehouse, tables: M.DemandTables,
         targets = _materialize(spark, wh, oldest, f"round{rounds}")
         if targets.isEmpty():
             break
-        _store_runs(spark, wh, tables, targets)
+        store_runs(spark, wh, tables, targets)
         rounds += 1
     return stored_mart_rows(spark, wh)
 

@@ -108,9 +108,9 @@ def merge_carriers(spark, root):
     inp = Inputs(spark, root)
     wh = _warehouse(spark, "merge_carriers")
     J.seed_carriers(spark, wh, inp.known)
-    stored = S.read_or_empty(spark, wh.carriers, CARRIER_SCHEMA)
+    stored = S.read_current(spark, wh.carriers, CARRIER_SCHEMA)
     S.replace_table(spark, R.merge_carriers(R.carriers_from_records(inp.typed()), stored), wh.carriers)
-    return S.read_or_empty(spark, wh.carriers, CARRIER_SCHEMA)
+    return S.read_current(spark, wh.carriers, CARRIER_SCHEMA)
 
 
 def invalid_records(spark, root):
@@ -269,6 +269,14 @@ def build_mart(spark, root):
     return J.build_mart(spark, wh, inp.tables())
 
 
+def mart_repair(spark, root):
+    """Rebuild the stored mart's runs that late or follow-up deliveries made stale, and those that were skipped."""
+    inp = Inputs(spark, root)
+    wh = _warehouse(spark, "mart_repair")
+    J.seed_mart_loads(spark, wh, inp.mart_loads)
+    return J.repair_mart(spark, wh, inp.tables(), R.load_times(R.current_records(inp.typed())))
+
+
 def build_mart_all_runs(spark, root):
     """Rebuild the whole mart for every SY run and store it, replacing the table."""
     wh = _warehouse(spark, "build_mart_all_runs")

@@ -122,7 +122,10 @@ HEADER_SCHEMA = _struct([(c, _TYPES[c]) for c in HEADER_COLUMNS])
 DAILY_SCHEMA = _struct([(c, _TYPES[c]) for c in DAILY_COLUMNS])
 MART_SCHEMA = _struct([(c, _TYPES[c]) for c in MART_COLUMNS])
 MART_LOADS_SCHEMA = _struct([("plant", _S), ("run_stamp", _S), ("run_ts", _TS), ("loaded_at", _TS)])
-PARTITION_LOG_SCHEMA = _struct([("run_type", _S), ("run_stamp", _S), ("plant", _S), ("load_date", _DT)])
+# The load log with the folder that holds a run's rows; NULL for a run that another system has loaded.
+MART_LOG_SCHEMA = _struct([*((f.name, f.dataType) for f in MART_LOADS_SCHEMA.fields), ("batch", _S)])
+PARTITION_LOG_SCHEMA = _struct([("run_type", _S), ("run_stamp", _S), ("plant", _S), ("load_date", _DT), ("load_ts", _TS)])
+APPLIED_LOADS_SCHEMA = _struct([("load_date", _DT), ("etl_time", _S), ("records", _L)])
 LOAD_REPORT_SCHEMA = _struct([
     ("run_type", _S), ("run_stamp", _S), ("plant", _S), ("run_ts", _TS), ("load_date", _DT),
     ("records", _L), ("carriers", _L), ("daily_rows", _L),

@@ -1,4 +1,8 @@
-"""Stored tables: partitioned Parquet writes, safe replacement and typed reads.
+"""Stored tables: partitioned Parquet writes, versions with one switch, and typed reads.
+
+A versioned table keeps every version in a folder of its own. Creating one small
+file makes a version the current one, so a stop at any point leaves either the old
+table or the new one, and a reader never meets half of each.
 
 Paths are always arguments. The storage root for jobs that keep state comes
 from the session's ``spark.checkpoint.dir``, the shared folder a cluster names
@@ -14,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-STAGING_MARK = ".staging-"
+VERSION, SWITCHES = "version-", "_current"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,27 +43,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """A written table carries Spark's ``_SUCCESS`` marker."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging copies only)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -75,26 +63,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def _staged_copies(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    parent = p.getParent()
-    if not fs.exists(parent):
-        return []
-    prefix = p.getName() + STAGING_MARK
-    copies = [s for s in fs.listStatus(parent) if s.getPath().getName().startswith(prefix)]
-    return [s.getPath().toString() for s in sorted(copies, key=lambda s: s.getModificationTime())]
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored table; a missing table is an empty frame, other errors fail.
-
-    When a replacement stopped half-way, the table lacks its ``_SUCCESS``
-    marker; the latest complete staging copy left behind is read instead.
-    """
-    if path_exists(spark, path) and not is_complete(spark, path):
-        staged = [s for s in _staged_copies(spark, path) if is_complete(spark, s)]
-        if staged:
-            return read_table(spark, staged[-1], schema)
+    """Read a stored table; a missing table is an empty frame, other errors fail."""
     try:
         df = read_table(spark, path, schema)
         df.schema  # resolves the path now, so a missing table is caught here
@@ -115,14 +85,41 @@ def write_partitions(df: DataFrame, path: str, by) -> None:
        .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the versions that were made current, the latest last."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{SWITCHES}")
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Overwrite a table that ``df`` may itself read, through a private staging copy.
+    """Store ``df`` as the new version of a table that it may itself read.
 
-    Overwriting a path while reading it would empty the table, so the new
-    rows are first written to a staging folder unique to this call, then
-    copied over the table, and the staging folder is removed.
+    The rows are written to a folder that no reader knows. The file created
+    last carries that folder's name, and its existence alone is the switch,
+    which needs no rename and so works on object stores too. Frames read
+    before go on with their version. Assumes one writer at a time.
     """
-    staging = f"{path.rstrip('/')}{STAGING_MARK}{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
-    remove_own(spark, staging)
+    versions = _versions(spark, path)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    name = f"{VERSION}{number:010d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{path.rstrip('/')}/{name}")
+    fs, switch = _fs(spark, f"{path.rstrip('/')}/{SWITCHES}/{name}")
+    fs.create(switch, False).close()
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a versioned table has a current version."""
+    return bool(_versions(spark, path))
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The current version of a table; one that was never stored is empty."""
+    versions = _versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{versions[-1]}")
+
+
+def old_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of earlier versions. They can be deleted once no running job reads them; the library keeps them."""
+    return [f"{path.rstrip('/')}/{name}" for name in _versions(spark, path)[:-1]]
