@@ -191,6 +191,11 @@ def weekly_totals(tables: DemandTables) -> DataFrame:
     return _totals(_sy(weekly_detail(tables)), keys).select(*keys, *TOTALS)
 
 
+def item_weeks(tables: DemandTables) -> DataFrame:
+    """The four weekly totals per plant, SY run, item and week, over all parameter sets."""
+    return _totals(_sy(weekly_detail(tables)), ("plant", "run_ts", "item_id", "week"))
+
+
 def opening_totals(tables: DemandTables) -> DataFrame:
     """Opening-balance totals per item, SY run and parameter set, each carrier once."""
     keys = ("item_id", "run_stamp", "run_ts", "plant", "usage", "part_no", *PARAMS, "week")

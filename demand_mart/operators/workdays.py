@@ -17,6 +17,8 @@ from demand_mart.functions.joins import broadcast_if_small
 from demand_mart.schemas import CALENDAR_LAYOUT, CALENDAR_LINE_LENGTH, CURRENT_VALID_TO
 from demand_mart.sources.fixed_width import calendar_fields, plant_reference
 
+# Marks a delivery day in the calendar.
+DELIVERY = "J"
 DAY_KEY = ("plant", "period", "period_year", "week", "date", "workday")
 
 
@@ -169,6 +171,41 @@ def mart_rows_with_workdays(mart: DataFrame, sources: WorkdaySources) -> DataFra
     return joined.select(*mart.columns, workdays.alias("workdays"))
 
 
+def day_calendar(lines: DataFrame, ref_lines: DataFrame) -> DataFrame:
+    """One row per plant and calendar day: week, working day, delivery day and the plant's usages.
+
+    A day is a working or delivery day if any of its plain lines says so, so
+    repeated lines and their order change nothing. A plant that the reference
+    assigns to no usage has an empty list.
+    """
+    fields = calendar_fields(lines).where(F.trim("tma") == "")
+    date = parse_date("date", CALENDAR_DATE_FORMAT)
+    days = (fields.select("plant", date.alias("date"), (F.coalesce(parse_number("shifts"), F.lit(0)) > 0).cast("int").alias("workday"),
+                          (F.col("delivery_day") == DELIVERY).alias("delivery_day"))
+                  .where(F.col("date").isNotNull())
+                  .groupBy("plant", "date").agg(F.max("workday").alias("workday"), F.max("delivery_day").alias("delivery_day")))
+    usages = (calendar_by_usage(days.select("plant").distinct(), plant_reference(ref_lines))
+              .groupBy("plant").agg(F.array_sort(F.collect_set("usage")).alias("usages")))
+    return (days.join(broadcast_if_small(usages), "plant", "left")
+                .select("plant", "date", iso_week("date").alias("week"), "workday", "delivery_day",
+                        F.coalesce("usages", F.array().cast("array<string>")).alias("usages")))
+
+
+def demand_by_delivery_day(item_weeks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each item's weekly RA demand in equal parts on the plant's delivery days of that week.
+
+    Delivery days count whether they are working days or not. A week without
+    any keeps its whole demand in one row without a date, so nothing is lost.
+    """
+    days = (calendar_fields(lines).where((F.trim("tma") == "") & (F.col("delivery_day") == DELIVERY))
+            .select("plant", parse_date("date", CALENDAR_DATE_FORMAT).alias("date")).where(F.col("date").isNotNull()))
+    by_week = days.groupBy("plant", iso_week("date").alias("week")).agg(F.collect_set("date").alias("_days"))
+    share = F.col("total_ra") / F.greatest(F.size("_days"), F.lit(1))
+    return (item_weeks.join(broadcast_if_small(by_week), ["plant", "week"], "left")
+                      .select("plant", "run_ts", "item_id", "week", F.explode_outer("_days").alias("delivery_date"),
+                              share.alias("qty_ra")))
+
+
 def split_period_weeks(by_week: DataFrame) -> DataFrame:
     """Plant weeks spanning two or more periods, with their summed working days."""
     period = F.concat("period_year", "period")

@@ -31,9 +31,10 @@ from demand_mart.operators import runs as RU
 from demand_mart.operators import workdays as W
 from demand_mart.schemas import (
     APPLIED_LOADS_SCHEMA, CARRIER_SCHEMA, DAILY_SCHEMA, HEADER_SCHEMA, MART_COLUMNS, MART_LOADS_SCHEMA,
-    MART_LOG_SCHEMA, MART_PARTITION, MART_SCHEMA, PARTITION_LOG_SCHEMA, QUANTITIES, RUN_PARTITION,
+    MART_LOG_SCHEMA, MART_PARTITION, MART_SCHEMA, PARAMETER_SET_SCHEMA, PARAMS, PARTITION_LOG_SCHEMA, QUANTITIES, RUN_PARTITION,
 )
 from demand_mart.sources import storage as S
+from demand_mart.sources.fixed_width import read_text_lines
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,22 @@ class Warehouse:
     def mart_loads(self) -> str:
         return self.table("mart_loads")
 
+    @property
+    def parameter_sets(self) -> str:
+        return self.table("parameter_sets")
+
+    @property
+    def numbered_mart(self) -> str:
+        return self.table("mart_by_parameter_set")
+
+    @property
+    def day_calendar(self) -> str:
+        return self.table("day_calendar")
+
+    @property
+    def demand_history(self) -> str:
+        return self.table("demand_history")
+
     def scratch(self, name: str) -> str:
         """A folder private to one step of one run."""
         return self.table(f"_scratch/{name}-{uuid.uuid4().hex[:12]}")
@@ -319,6 +336,46 @@ def mart_catch_up(spark: SparkSession, wh: Warehouse, tables: M.DemandTables,
     return stored_mart_rows(spark, wh)
 
 
+# ---------------------------------------------------------------- parameter sets
+
+def store_parameter_sets(spark: SparkSession, wh: Warehouse, mart: DataFrame) -> DataFrame:
+    """Store the mart with one number in place of its 17 planning parameters, and the dictionary of these numbers.
+
+    Sets that the stored dictionary knows keep their number, and new ones get
+    numbers above all others. The dictionary is stored before the mart that
+    uses it. Returns it with the number of mart rows of each set.
+    """
+    sets = S.read_current(spark, wh.parameter_sets, PARAMETER_SET_SCHEMA)
+    last = sets.agg(F.coalesce(F.max("set_id"), F.lit(0))).first()[0]
+    same = reduce(Column.__and__, [F.col(f"m.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PARAMS])
+    found = mart.select(*PARAMS).distinct()
+    new = found.alias("m").join(sets.alias("s"), same, "left_anti").select(
+        (F.monotonically_increasing_id() + last + 1).alias("set_id"), *PARAMS)
+    S.replace_table(spark, sets.unionByName(new), wh.parameter_sets)
+    sets = S.read_current(spark, wh.parameter_sets, PARAMETER_SET_SCHEMA)
+    numbered = mart.alias("m").join(broadcast_if_small(sets).alias("s"), same).select(
+        "s.set_id", *[f"m.{c}" for c in MART_COLUMNS if c not in PARAMS])
+    S.replace_table(spark, numbered, wh.numbered_mart)
+    rows = S.read_current(spark, wh.numbered_mart, numbered.schema).groupBy("set_id").agg(F.count(F.lit(1)).alias("mart_rows"))
+    return sets.join(rows, "set_id").select("set_id", *PARAMS, "mart_rows")
+
+
+def mart_with_parameters(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The mart as it was before its parameters were replaced by numbers."""
+    schema = T.StructType([PARAMETER_SET_SCHEMA["set_id"], *[f for f in MART_SCHEMA if f.name not in PARAMS]])
+    sets = S.read_current(spark, wh.parameter_sets, PARAMETER_SET_SCHEMA)
+    return S.read_current(spark, wh.numbered_mart, schema).join(broadcast_if_small(sets), "set_id").select(*MART_COLUMNS)
+
+
+# ---------------------------------------------------------------- calendar
+
+def load_calendar(spark: SparkSession, wh: Warehouse, calendar_path: str, plants_path: str) -> DataFrame:
+    """Read the calendar and plant exports as text and store one day calendar, in place of the earlier one."""
+    days = W.day_calendar(read_text_lines(spark, calendar_path), read_text_lines(spark, plants_path))
+    S.replace_table(spark, days, wh.day_calendar)
+    return S.read_current(spark, wh.day_calendar, days.schema)
+
+
 def nightly_refresh(spark: SparkSession, wh: Warehouse, records: DataFrame, known: DataFrame,
                     loads: DataFrame, calendar_lines: DataFrame, plant_lines: DataFrame,
                     inventory: DataFrame, as_of) -> DataFrame:

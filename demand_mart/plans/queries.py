@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_mart.functions.columns import load_date
+from demand_mart.functions.columns import OPENING_WEEK, load_date
 from demand_mart.functions.joins import broadcast_if_small
 from demand_mart.operators import analytics as A
 from demand_mart.operators import approx as AP
 from demand_mart.operators import deliveries as D
+from demand_mart.operators import history as H
 from demand_mart.operators import learning as L
 from demand_mart.operators import mart as M
 from demand_mart.operators import records as R
@@ -30,8 +31,9 @@ from demand_mart.sources import fixed_width as FW
 from demand_mart.sources import storage as S
 from demand_mart.streaming import pipelines as ST
 from demand_mart.sources.tables import (
-    CALENDAR_LINES, INVENTORY_YEARS, KNOWN_CARRIERS, MART_LOADS, PLAN_RECORDS, PLANT_LINES, read_input,
+    CALENDAR_LINES, INVENTORY_YEARS, KNOWN_CARRIERS, MART_LOADS, PLAN_RECORDS, PLANT_LINES, read_input, store_landing,
 )
+from demand_mart.sources.tables import read_delivery as read_load
 
 
 class Inputs:
@@ -135,6 +137,14 @@ def load_control_totals(spark, root):
 
 # ---------------------------------------------------------------- ingest jobs
 
+def read_delivery(spark, root, year: int | None = None, month: int | None = None, day: int | None = None):
+    """Store all landing records by load day and read one delivery back; by default the latest load day."""
+    records = Inputs(spark, root).records
+    landing = _warehouse(spark, "read_delivery").table("landing")
+    store_landing(records, landing)
+    return read_load(spark, landing, records.schema, year, month, day)
+
+
 def ingest_load_day(spark, root):
     """Ingest the first landing day into a fresh warehouse seeded with the known carriers."""
     inp = Inputs(spark, root)
@@ -293,6 +303,12 @@ def build_mart_for_part(spark, root, plant: str | None = None, part_no: str | No
     return M.mart_for_part(M.mart_rows(inp.tables()), plant, part_no)
 
 
+def mart_parameter_sets(spark, root):
+    """Store the mart with numbers for its parameter sets; what each number stands for, with its mart rows."""
+    wh = _warehouse(spark, "mart_parameter_sets")
+    return J.store_parameter_sets(spark, wh, build_mart_all_runs(spark, root))
+
+
 def mart_catch_up(spark, root):
     inp = Inputs(spark, root)
     wh = _warehouse(spark, "mart_catch_up")
@@ -419,8 +435,40 @@ def demand_per_workday(spark, root):
     return A.demand_per_workday(M.mart_rows(inp.tables()), by_week)
 
 
+def load_calendar_exports(spark, root):
+    """Deliver both calendar tables as text exports, then load these into one stored day calendar."""
+    inp = Inputs(spark, root)
+    wh = _warehouse(spark, "load_calendar_exports")
+    exports = {name: wh.table(f"exports/{name}") for name in (CALENDAR_LINES, PLANT_LINES)}
+    for name, path in exports.items():
+        FW.write_text_lines(inp.read(name), path)
+    return J.load_calendar(spark, wh, exports[CALENDAR_LINES], exports[PLANT_LINES])
+
+
+def demand_by_delivery_day(spark, root):
+    inp = Inputs(spark, root)
+    return W.demand_by_delivery_day(M.item_weeks(inp.tables()), inp.calendar_lines)
+
+
 # ---------------------------------------------------------------- analysis
 
+def demand_history(spark, root):
+    """The change history of weekly item demand, stored as a table and read back."""
+    tables, wh = Inputs(spark, root).tables(), _warehouse(spark, "demand_history")
+    history = H.demand_history(M.item_weeks(tables), tables.headers)
+    S.replace_table(spark, history, wh.demand_history)
+    return S.read_current(spark, wh.demand_history, history.schema)
+
+
+def plan_accuracy(spark, root):
+    tables = Inputs(spark, root).tables()
+    return H.plan_accuracy(M.item_weeks(tables), tables.headers)
+
+
+def stock_projection(spark, root):
+    return H.stock_projection(A.item_week_totals(all_runs_mart(spark, root)), OPENING_WEEK)
+
+
 def run_to_run_deviation(spark, root):
     return A.run_to_run_deviation(M.mart_weekly_rows(Inputs(spark, root).tables()))
 

@@ -121,6 +121,7 @@ CARRIER_SCHEMA = _struct([(c, _TYPES[c]) for c in CARRIER_COLUMNS])
 HEADER_SCHEMA = _struct([(c, _TYPES[c]) for c in HEADER_COLUMNS])
 DAILY_SCHEMA = _struct([(c, _TYPES[c]) for c in DAILY_COLUMNS])
 MART_SCHEMA = _struct([(c, _TYPES[c]) for c in MART_COLUMNS])
+PARAMETER_SET_SCHEMA = _struct([("set_id", _L), *((c, _TYPES[c]) for c in PARAMS)])
 MART_LOADS_SCHEMA = _struct([("plant", _S), ("run_stamp", _S), ("run_ts", _TS), ("loaded_at", _TS)])
 # The load log with the folder that holds a run's rows; NULL for a run that another system has loaded.
 MART_LOG_SCHEMA = _struct([*((f.name, f.dataType) for f in MART_LOADS_SCHEMA.fields), ("batch", _S)])

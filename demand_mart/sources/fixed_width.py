@@ -18,6 +18,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def write_text_lines(lines: DataFrame, path: str) -> None:
+    """Write the ``line`` column as plain UTF-8 text, one value per line."""
+    lines.select("line").write.text(path)
+
+
 def cut_fields(lines: DataFrame, layout, line_col: str = "line") -> DataFrame:
     """Cut each line into the fields of ``layout`` ((name, start, length), 1-based)."""
     line = F.col(line_col)
