@@ -88,12 +88,15 @@ def weekly_sums(daily: DataFrame) -> DataFrame:
     """Daily quantities rolled up to ISO weeks per carrier run (valid run times only).
 
     The aggregate is partial on the map side, so a carrier run's 217 days
-    leave each task as about 32 weekly rows.
+    leave each task as about 32 weekly rows. Days are grouped by the Monday
+    before them; the label of the week is only made for what is left.
     """
+    monday = F.date_sub("demand_date", F.weekday("demand_date"))
+    keys = ("carrier_run_id", *RUN, "run_stamp")
     return (daily.where(F.col("run_ts").isNotNull())
-                 .withColumn("week", iso_week("demand_date"))
-                  .groupBy("carrier_run_id", *RUN, "run_stamp", "week")
-                  .agg(*[F.sum(F.col(q).cast("long")).alias(q) for q in QUANTITIES]))
+                 .groupBy(*keys, monday.alias("_monday"))
+                 .agg(*[F.sum(F.col(q).cast("long")).alias(q) for q in QUANTITIES])
+                 .select(*keys, iso_week("_monday").alias("week"), *QUANTITIES))
 
 
 def weekly_detail(tables: DemandTables, runs: DataFrame | None = None,
@@ -297,29 +300,24 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
     cruns = carrier_runs(replace(tables, headers=prune_to_runs(tables.headers, needed)))
     detail = weekly_detail(tables, needed, cruns).withColumn("_opening", F.lit(False))
     opening = opening_detail(tables, cruns).join(needed, [*RUN, "run_stamp"], "left_semi")
-    contributions = (detail.unionByName(opening.withColumn("_opening", F.lit(True)))
-                           .join(role_runs.drop("run_stamp"), list(RUN)))
+    rows = detail.unionByName(opening.withColumn("_opening", F.lit(True)))
 
-    own = F.col("role") == "own"
+    # Each run's carriers are added up before the run is copied to the targets it serves.
     cls = F.col("demand_class")
-    # Mart grouping columns only matter for the own run; other roles fold into one group.
-    own_keys = {c: F.when(own, F.col(c)) for c in ("run_stamp", "usage", "part_no", *PARAMS)}
     aggs = [F.sum(F.col(q)).alias(t) for q, t in zip(QUANTITIES, TOTALS)]
     aggs += [F.sum(F.when(cls.isin(*codes), F.col("qty_zp8"))).alias(name)
              for name, codes in CLASS_GROUPS.items()]
     aggs += [F.sum(F.when(_included(exclude), F.col(f"qty_{measure}"))).alias(f"_cmp_{name}")
              for name, _, measure, exclude in COMPARISONS]
-    keys = ["plant", "target_ts", "item_id", "week", "_opening", "role", *own_keys]
-    grouped = contributions.withColumns(own_keys).groupBy(*keys).agg(*aggs)
+    per_run = rows.groupBy(*RUN, "run_stamp", "item_id", "week", "_opening", "usage", "part_no", *PARAMS).agg(*aggs)
+    grouped = per_run.join(role_runs.drop("run_stamp"), list(RUN))
 
+    own = F.col("role") == "own"
     w = Window.partitionBy("plant", "target_ts", "item_id", "week", "_opening")
     side = {name: F.sum(F.when(own, F.col(name))).over(w) for name in CLASS_GROUPS}
-    side.update({name: F.max(F.when(F.col("role") == name, F.col(f"_cmp_{name}"))).over(w)
+    side.update({name: F.sum(F.when(F.col("role") == name, F.col(f"_cmp_{name}"))).over(w)
                  for name, _, _, _ in COMPARISONS})
-    return (grouped.withColumns(side)
-                   .where(own)
-                   .withColumnRenamed("target_ts", "run_ts")
-                   .select(*MART_COLUMNS))
+    return grouped.withColumns(side).where(own).select(*MART_COLUMNS)
 
 
 def mart_weekly_rows(tables: DemandTables) -> DataFrame:
