@@ -1,7 +1,7 @@
 """Find passages of benchmark items in a text collection with a distributed positional index.
 
 A passage is a window of consecutive words of an item. Words are counted over the collection,
-and each window is looked up by its rarest word. For those words the index stores a posting
+and each window is looked up by its rarest word, or by its three rarest ones to find near passages too. For those words the index stores a posting
 wherever they occur: text, position and the words around. Shifted by the word's offset in the
 window, a posting gives the place where the whole passage would have to be, and the words
 around tell whether it is there, in full or only in part.
@@ -21,6 +21,8 @@ from demand_mart.llm.words import TermSet, word_hashes
 WINDOW = 10
 #: A passage is near where this share of its words stands around its rarest word, in any order.
 NEAR = 0.8
+#: One of so many different words always stands in a near passage, which may lack two of ten.
+LOOKED_UP = 3
 
 
 def passages(items: DataFrame) -> DataFrame:
@@ -80,8 +82,8 @@ def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def find_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The index of `docs` for `items`, and the passages found with it.
+def find_passages(docs: DataFrame, items: DataFrame, looked_up: int = LOOKED_UP) -> tuple[DataFrame, DataFrame]:
+    """The index of `docs` for `items`, and the passages found with it. One word looked up is enough for exact passages.
 
     A match has doc_id, text_hash, item_id, the first word and the number of words, and says
     whether it is exact or only near.
@@ -90,8 +92,9 @@ def find_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
     terms = windows.select("item_id", "at", "words", F.posexplode("words").alias("offset", "term"))
     counts = term_counts(docs, terms.select("term").distinct())
     # A window with a word that the collection lacks can't occur in full, but still be near by the others.
-    rarest = terms.join(counts, "term").groupBy("item_id", "at", "words").agg(F.min(F.struct("n", "offset", "term")).alias("rarest"))
-    wanted = stored(rarest.select("item_id", "words", "rarest.term", "rarest.offset"))
+    once = terms.groupBy("item_id", "at", "words", "term").agg(F.min("offset").alias("offset"))
+    rarest = once.join(counts, "term").groupBy("item_id", "at", "words").agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("rarest"))
+    wanted = stored(rarest.select("item_id", "words", F.explode(F.slice("rarest", 1, looked_up)).alias("r")).select("item_id", "words", "r.term", "r.offset"))
     index = stored(index_terms(docs, wanted.select("term").distinct()))
     places = index.select("doc_id", "text_hash", F.explode("postings").alias("p")).select("doc_id", "text_hash", "p.*")
     size = F.size("words")
@@ -131,7 +134,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of `docs`, with all columns, whose text holds no full passage of an item."""
-    _, found = find_passages(docs, items)
+    _, found = find_passages(docs, items, looked_up=1)
     (hit,) = fresh(docs, "hit")
     hits = found.filter("exact").select(F.struct("doc_id", "text_hash").alias(hit)).distinct()
     return docs.join(hits, F.struct("doc_id", F.xxhash64("text")).eqNullSafe(F.col(hit)), "left_anti")

@@ -1,9 +1,9 @@
 """Quality rules whose limits follow the data, per language and source.
 
 Each text is measured with built-in functions only. Quantile sketches of the measures are built
-per language and source and merged per language and for all texts. A text fails where a measure
-lies far outside the middle half of its group. Groups that are too small to tell use the merged
-sketch of their language, and small languages that of all texts.
+per language and source, in parts that are merged. A text fails where a measure lies far above
+what is usual in its group. The limits of a language bound those of its sources, so a source full
+of faults can't make them usual.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ MEASURES = {
     "repeated_word_share": 0.35,
     "word_length": 4.0,
 }
-#: A group needs so many texts for limits of its own.
+#: With so many texts, a group's own limits count as much as those of the level above.
 ENOUGH = 200
 #: How many times the width of the middle half a measure may lie above it.
 REACH = 6.0
@@ -100,17 +100,30 @@ def rated(counts: DataFrame) -> DataFrame:
     )
 
 
-def limits(measures: DataFrame, *by: str) -> DataFrame:
-    """The highest value of each measure that is still usual, per group of `by` (sketches named s_<measure>)."""
-    merged = measures.groupBy(*by).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(f"s_{m}").alias(f"s_{m}") for m in MEASURES))
+def limits(sketches: DataFrame) -> DataFrame:
+    """The highest value of each measure that is still usual, per language and source (limit_<measure>).
 
-    def quantile(measure: str, at: float) -> Column:
-        return F.kll_sketch_get_quantile_double(F.col(f"s_{measure}"), F.lit(at))
+    Faults raise a measure, so its upper half is taken to be no wider than its lower half: a fault that up to half of a
+    source's texts share doesn't raise the limit. Each source counts once for the limit of its language, and no source
+    goes beyond that. The fewer texts a source or a language has, the more it follows the level above.
+    """
 
-    return merged.select(*by, "n", *(
-        (quantile(m, 0.75) + F.greatest(F.lit(least), REACH * (quantile(m, 0.75) - quantile(m, 0.25)))).alias(f"limit_{m}")
-        for m, least in MEASURES.items()
-    ))
+    def usual(measure: str, least: float) -> Column:
+        low, middle, high = (F.kll_sketch_get_quantile_double(F.col(f"s_{measure}"), F.lit(at)) for at in (0.25, 0.5, 0.75))
+        high = F.least(high, 2 * middle - low)
+        return high + F.greatest(F.lit(least), REACH * (high - low))
+
+    def blended(own: str, above: str, n: str) -> Column:
+        return (F.col(own) * F.col(n) + F.col(above) * ENOUGH) / (F.col(n) + ENOUGH)
+
+    own = sketches.select("lang", "source", "n", *(usual(m, least).alias(f"own_{m}") for m, least in MEASURES.items()))
+    languages = own.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("n_lang"), *(F.median(f"own_{m}").alias(f"lang_{m}") for m in MEASURES))
+    everything = languages.agg(*(F.median(f"lang_{m}").alias(f"all_{m}") for m in MEASURES))
+    languages = languages.join(everything).select("of_lang", *(blended(f"lang_{m}", f"all_{m}", "n_lang").alias(f"lang_{m}") for m in MEASURES))
+    return own.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
+        F.col("lang").alias("g_lang"), F.col("source").alias("g_source"),
+        *(F.least(blended(f"own_{m}", f"lang_{m}", "n"), f"lang_{m}").alias(f"limit_{m}") for m in MEASURES),
+    )
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
@@ -125,23 +138,10 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     sketches = texts.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(f"s_{m}") for m in MEASURES)
     )
-    groups, languages, everything = limits(sketches, "lang", "source"), limits(sketches, "lang"), limits(sketches)
-    names = [f"limit_{m}" for m in MEASURES]
-    levels = [
-        part.select(*by, F.when(F.col("n") >= least, F.struct(*names)).alias(name))
-        for part, by, least, name in (
-            (groups, ("lang", "source"), ENOUGH, "own"), (languages, ("lang",), ENOUGH, "of_language"), (everything, (), 0, "of_all"))
-    ]
-    per_group = levels[0].alias("g").join(
-        levels[1].alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")), "left"
-    ).select("g.lang", "g.source", "own", "of_language")
-    per_group = per_group.join(levels[2]).select(
-        F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), F.coalesce("own", "of_language", "of_all").alias("limits")
-    )
-    within = reduce(Column.__and__, (F.col(m) <= F.col(f"limits.limit_{m}") for m in MEASURES))
+    within = reduce(Column.__and__, (F.col(m) <= F.col(f"limit_{m}") for m in MEASURES))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return texts.join(
-        per_group, F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source")), "left"
+        limits(sketches), F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source")), "left"
     ).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & within).alias("kept"),
