@@ -34,6 +34,8 @@ SHARD, BROADCAST = 2_048, 1 << 22
 HELD = 1 << 20
 #: Sources of one shard that are compared in one go.
 BLOCK = 256
+#: Moves that a bucket of a perfect hash tries at once.
+TRIES = 256
 MIX = 0x9E3779B97F4A7C15
 
 
@@ -58,13 +60,14 @@ class PerfectHash:
         for own in sorted(groups, key=len, reverse=True):
             move = 0
             while True:
-                at = self._slots(hashes[own], np.asarray([move], np.uint64), n)
-                if free[at].all() and len(set(at.tolist())) == len(own):
+                at = np.sort(self._slots(hashes[own], np.arange(move, move + TRIES, dtype=np.uint64)[:, None], n))
+                fits = np.flatnonzero(free[at].all(axis=1) & (at[:, 1:] != at[:, :-1]).all(axis=1))
+                if len(fits):
                     break
-                move += 1
-            self.moves[buckets[own[0]]] = move
-            free[at] = False
-            slots[own] = at
+                move += TRIES
+            self.moves[buckets[own[0]]] = move + fits[0]
+            free[at[fits[0]]] = False
+            slots[own] = self._slots(hashes[own], self.moves[buckets[own]], n)
         self.keys = [keys[i] for i in np.argsort(slots).tolist()]
 
     def _hashes(self, keys: list[bytes]) -> np.ndarray:
