@@ -252,8 +252,11 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
 
     # Numbers become words again for the phrases that can be among the first; all that tie with the last of them stay.
     some = kept.select("terms", F.col("n").alias("a"), "best.*").join(words.select(F.col("term").alias("first"), "lang"), F.col("terms")[0] == F.col("first"))
-    by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    some = written(some.withColumn("place", F.rank().over(by_score)).filter(F.col("place") <= top).drop("place", "first"))
+    # The first of a language are among the first of each lot, so no task sorts all phrases of a language.
+    for parts in ([F.pmod(F.xxhash64("terms"), F.lit(total // PART + 1))], []):
+        by_score = Window.partitionBy("lang", *parts).orderBy(F.desc("score"), F.desc("a"))
+        some = some.withColumn("place", F.rank().over(by_score)).filter(F.col("place") <= top)
+    some = written(some.drop("place", "first"))
     spelled = some.select("terms", F.posexplode("terms").alias("at", "term")).join(words.select("term", "word"), "term")
     spelled = spelled.groupBy("terms").agg(F.array_sort(F.collect_list(F.struct("at", F.col("word").cast("string").alias("word")))).alias("words"))
     phrases = some.join(spelled.select("terms", F.array_join("words.word", " ").alias("phrase")), "terms").join(totals, "lang")
