@@ -35,9 +35,9 @@ SIGNS[0] = ord(" ")
 SIGNS[[ord(" "), ord("\t"), *ENDS]] = 0
 IS_END = np.isin(np.arange(256), list(ENDS))
 #: Followers that a container may hold before it bursts, and that a whole trie may hold.
-BURST, HELD = 4_096, 1 << 20
+BURST, HELD = 4_096, 1 << 19
 #: Followers in one run that is sent on, and occurrences of words for each part that runs are merged in.
-RUN, PART = 1 << 14, 1 << 21
+RUN, PART = 1 << 12, 1 << 19
 #: There are at most so many very common words: each makes up a share of all words that is the inverse of this.
 VERY_COMMON = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
