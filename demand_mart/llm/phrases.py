@@ -40,6 +40,8 @@ BURST, HELD = 4_096, 1 << 19
 RUN, PART = 1 << 12, 1 << 19
 #: There are at most so many very common words: each makes up a share of all words that is the inverse of this.
 VERY_COMMON = 1_000_000
+#: The phrases of a language are ranked in so many lots first.
+LOTS = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -253,7 +255,7 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     # Numbers become words again for the phrases that can be among the first; all that tie with the last of them stay.
     some = kept.select("terms", F.col("n").alias("a"), "best.*").join(words.select(F.col("term").alias("first"), "lang"), F.col("terms")[0] == F.col("first"))
     # The first of a language are among the first of each lot, so no task sorts all phrases of a language.
-    for parts in ([F.pmod(F.xxhash64("terms"), F.lit(total // PART + 1))], []):
+    for parts in ([F.pmod(F.xxhash64("terms"), F.lit(LOTS))], []):
         by_score = Window.partitionBy("lang", *parts).orderBy(F.desc("score"), F.desc("a"))
         some = some.withColumn("place", F.rank().over(by_score)).filter(F.col("place") <= top)
     some = written(some.drop("place", "first"))
