@@ -22,6 +22,7 @@ from demand_mart.operators import deliveries as D
 from demand_mart.operators import history as H
 from demand_mart.operators import learning as L
 from demand_mart.operators import mart as M
+from demand_mart.operators import planning as P
 from demand_mart.operators import records as R
 from demand_mart.operators import runs as RU
 from demand_mart.operators import workdays as W
@@ -469,6 +470,28 @@ def stock_projection(spark, root):
     return H.stock_projection(A.item_week_totals(all_runs_mart(spark, root)), OPENING_WEEK)
 
 
+def receipt_matching(spark, root):
+    return P.receipt_matching(A.item_week_totals(all_runs_mart(spark, root)))
+
+
+def item_classes(spark, root):
+    return P.item_classes(M.item_weeks(Inputs(spark, root).tables()))
+
+
+def order_dates(spark, root):
+    inp = Inputs(spark, root)
+    return P.order_dates(inp.tables(), W.factory_calendar(inp.calendar_lines))
+
+
+def plan_against_actuals(spark, root):
+    inp = Inputs(spark, root)
+    return P.plan_against_actuals(inp.tables(), inp.inventory)
+
+
+def carrier_weekly_changes(spark, root):
+    return P.carrier_weekly_changes(Inputs(spark, root).tables())
+
+
 def run_to_run_deviation(spark, root):
     return A.run_to_run_deviation(M.mart_weekly_rows(Inputs(spark, root).tables()))
 
