@@ -40,6 +40,8 @@ BURST, HELD = 4_096, 1 << 19
 RUN, PART = 1 << 12, 1 << 19
 #: There are at most so many very common words: each makes up a share of all words that is the inverse of this.
 VERY_COMMON = 1_000_000
+#: Likewise, at most so many common words have the same number in all runs.
+COMMON = 1 << 17
 #: The phrases of a language are ranked in so many lots first.
 LOTS = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -114,17 +116,32 @@ class PhraseTrie:
         return out, np.asarray(numbers, np.int64)
 
 
-def packed(phrases: np.ndarray, numbers: np.ndarray) -> bytes:
-    """A sorted run, column by column; words are numbered within the run, which takes half the room."""
-    words, own = np.unique(phrases, return_inverse=True)
-    head = np.asarray([len(words), len(numbers)], np.uint64)
-    return b"".join(x.tobytes() for x in (head, words, numbers, own.reshape(phrases.shape).T.astype(np.uint32)))
+class Numbering:
+    """Short numbers for common words, the most common ones first."""
 
+    def __init__(self, words: np.ndarray) -> None:
+        self.words = words
+        self.order = np.argsort(words)
+        self.in_order = words[self.order]
 
-def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    words, n = np.frombuffer(data, np.uint64, 2).tolist()
-    own = np.frombuffer(data, np.uint32, offset=16 + 8 * (words + n)).reshape(LONGEST, n).T
-    return np.frombuffer(data, np.uint64, words, 16)[own], np.frombuffer(data, np.int64, n, 16 + 8 * words)
+    def packed(self, phrases: np.ndarray, numbers: np.ndarray) -> bytes:
+        """A sorted run, column by column, and these byte by byte, which compresses well. Words that are not common are listed in it."""
+        words, own = np.unique(phrases, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.in_order, words), max(0, len(self.words) - 1))
+        known = self.in_order[at] == words if len(self.words) else np.zeros(len(words), bool)
+        short = np.empty(len(words), np.uint32)
+        short[known] = self.order[at[known]] if len(self.words) else 0
+        short[~known] = len(self.words) + np.arange(np.count_nonzero(~known))
+        columns = np.ascontiguousarray(short[own.reshape(phrases.shape)].T)
+        head = np.asarray([np.count_nonzero(~known), len(numbers)], np.uint64)
+        return b"".join(x.tobytes() for x in (head, words[~known], numbers, columns.reshape(-1).view(np.uint8).reshape(-1, 4).T))
+
+    def unpacked(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases of a run and their numbers."""
+        words, n = np.frombuffer(data, np.uint64, 2).tolist()
+        columns = np.frombuffer(data, np.uint8, offset=16 + 8 * (words + n)).reshape(4, -1).T.copy().view(np.uint32)
+        listed = np.concatenate([self.words, np.frombuffer(data, np.uint64, words, 16)])
+        return listed[columns.reshape(LONGEST, n).T], np.frombuffer(data, np.int64, n, 16 + 8 * words)
 
 
 def merged(phrases: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,6 +181,9 @@ def phrase_counts(docs: DataFrame, words: DataFrame, total: int, least: int) ->
     frequent = context.broadcast(TermSet(words.select("term"), 1 << 27))
     common = words.filter(F.col("n") >= max(PART, total // VERY_COMMON + 1)).select("term").toArrow()["term"].to_numpy()
     common = context.broadcast(np.sort(common.view(np.uint64)))
+    numbered = words.filter(F.col("n") >= max(least, total // COMMON + 1)).select("term", "n").toArrow().sort_by([("n", "descending"), ("term", "ascending")])
+    # Zero stands for no word and is in most runs.
+    numbering = context.broadcast(Numbering(np.concatenate([np.zeros(1, np.uint64), numbered["term"].to_numpy().view(np.uint64)])))
 
     def runs(trie: PhraseTrie, keep: int) -> Iterator[tuple]:
         phrases, numbers = trie.spill(keep)
@@ -177,7 +197,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, total: int, least: int) ->
         for end in ends.tolist():
             for at in range(start, end, RUN):
                 some = slice(at, min(at + RUN, end))
-                yield int(part[at]), packed(phrases[some], numbers[some])
+                yield int(part[at]), numbering.value.packed(phrases[some], numbers[some])
             start = end
 
     def counted(texts: Iterator[dict]) -> Iterator[tuple]:
@@ -197,7 +217,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, total: int, least: int) ->
         for _, own in groupby(some, lambda r: r["part"]):
             phrases, numbers, held, enough = [], [], 0, HELD
             for r in own:
-                run = unpacked(r["run"])
+                run = numbering.value.unpacked(r["run"])
                 phrases.append(run[0])
                 numbers.append(run[1])
                 held += len(run[1])

@@ -38,7 +38,7 @@ def plain_phrases(texts: list[tuple], least: int, top: int) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("settings", [{}, {"BURST": 3, "HELD": 64, "RUN": 7, "PART": 50}])
+@pytest.mark.parametrize("settings", [{}, {"BURST": 3, "HELD": 64, "RUN": 7, "PART": 50, "COMMON": 12}])
 def test_phrases_are_counted_exactly(spark, odd_root, odd_texts, monkeypatch, settings):
     """Also where containers burst, tries spill all the time, and prefixes of common words are split."""
     for name, value in settings.items():
