@@ -1,10 +1,11 @@
 """Find passages of benchmark items in a text collection with a distributed positional index.
 
 A passage is a window of consecutive words of an item. Words are counted over the collection,
-and each window is looked up by its rarest word, or by its three rarest ones to find near passages too. For those words the index stores a posting
-wherever they occur: text, position and the words around. Shifted by the word's offset in the
-window, a posting gives the place where the whole passage would have to be, and the words
-around tell whether it is there, in full or only in part.
+and each window is looked up by its rarest word, or by its three rarest ones to find near passages
+too. The index stores a posting of such a word where another rare word of the same window stands
+near it: text, position and the words around. Shifted by the word's offset in the window, a posting
+gives the place where the whole passage would have to be, and the words around tell whether it is
+there, in full or only in part.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ WINDOW = 10
 NEAR = 0.8
 #: One of so many different words always stands in a near passage, which may lack two of ten.
 LOOKED_UP = 3
+#: Bits that say which two words belong together: 16 MB.
+PAIR_BITS = 1 << 27
 
 
 def passages(items: DataFrame) -> DataFrame:
@@ -61,16 +64,30 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return map_rows(docs.select("text"), "term long, n long", rows).groupBy("term").agg(F.sum("n").alias("n")).join(terms, "term", "left_semi")
 
 
-def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The postings of `terms`, one row per text: n_words, and term, position and words around of each occurrence."""
-    wanted = docs.sparkSession.sparkContext.broadcast(TermSet(terms))
+def index_terms(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The postings of `pairs` (term, other), one row per text.
+
+    A row has n_words, and the term, position and words around of each occurrence of a term
+    that has one of its others less than a window away. A term without another (zero) is posted
+    wherever it occurs. A few more postings pass, since pairs are looked up by bits of their hash.
+    """
+    context = docs.sparkSession.sparkContext
+    wanted = context.broadcast(TermSet(pairs.select(F.explode(F.array("term", "other")).alias("term")).distinct()))
+    together = context.broadcast(TermSet(pairs.select(F.col("term").bitwiseXOR(F.col("other")).alias("term")), PAIR_BITS))
     beside = WINDOW - 1
 
     def rows(texts: Iterator[dict]) -> Iterator[tuple]:
         for row in texts:
             words = word_hashes(row["text"])
             places = np.flatnonzero(wanted.value.has(words))
-            around = np.lib.stride_tricks.sliding_window_view(np.pad(words, (beside, beside + 1)), 2 * beside + 1)[places]
+            rare = words[places]
+            paired = together.value.has(rare)
+            for step in range(1, WINDOW):
+                first = np.flatnonzero(places[step:] - places[:-step] < WINDOW)
+                first = first[together.value.has(rare[first] ^ rare[first + step])]
+                paired[first] = paired[first + step] = True
+            places, padded = places[paired], np.pad(words, (beside, beside + 1))
+            around = np.lib.stride_tricks.sliding_window_view(padded, 2 * beside + 1)[places]
             postings = zip(words[places].tolist(), places.tolist(), around.tolist(), strict=True)
             yield row["doc_id"], row["text_hash"], len(words), [{"term": t, "place": p, "around": a} for t, p, a in postings]
 
@@ -94,13 +111,17 @@ def find_passages(docs: DataFrame, items: DataFrame, looked_up: int = LOOKED_UP)
     # A window with a word that the collection lacks can't occur in full, but still be near by the others.
     once = terms.groupBy("item_id", "at", "words", "term").agg(F.min("offset").alias("offset"))
     rarest = once.join(counts, "term").groupBy("item_id", "at", "words").agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("rarest"))
-    wanted = stored(rarest.select("item_id", "words", F.explode(F.slice("rarest", 1, looked_up)).alias("r")).select("item_id", "words", "r.term", "r.offset"))
-    index = stored(index_terms(docs, wanted.select("term").distinct()))
+    # With at most two of ten words missing, two of the four rarest are there. A lone word has no other.
+    others = F.slice("rarest", 1, looked_up + 1)["term"]
+    wanted = stored(rarest.select("item_id", "words", others.alias("others"), F.explode(F.slice("rarest", 1, looked_up)).alias("r"))
+                    .select("item_id", "words", "others", "r.term", "r.offset"))
+    pairs = wanted.select("term", F.explode(F.when(F.size("others") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove("others", F.col("term")))).alias("other"))
+    index = stored(index_terms(docs, pairs.select("term", "other").distinct()))
     places = index.select("doc_id", "text_hash", F.explode("postings").alias("p")).select("doc_id", "text_hash", "p.*")
     size = F.size("words")
     exact = F.slice("around", F.lit(WINDOW) - F.col("offset"), size) == F.col("words")
     near = F.size(F.array_intersect("words", "around")) >= NEAR * F.size(F.array_distinct("words"))
-    found = places.join(wanted, "term").filter(exact | near).select(
+    found = places.join(wanted.drop("others"), "term").filter(exact | near).select(
         "doc_id", "text_hash", "item_id", (F.col("place") - F.col("offset")).alias("first"), size.alias("n"), exact.alias("exact")
     )
     return index, found
