@@ -1,9 +1,11 @@
 """Score the quality of texts by a vote of their nearest labelled neighbours.
 
-Texts are described by short patterns of letter case, digits and signs and by how much they
-repeat themselves, weighted by TF-IDF and reduced by latent semantic analysis. The labelled
+Texts are described by their words, by short patterns of letter case, digits and signs, and by how
+much they repeat themselves, weighted by TF-IDF and reduced by latent semantic analysis. The labelled
 vectors are few enough to be broadcast. Each block of texts is multiplied with all of them,
 which gives every cosine exactly, and the nearest ones vote with their similarity as weight.
+What the latent space can't express of a text lowers its similarity to all of them, and a text that is
+like no labelled one scores about one half.
 """
 
 from __future__ import annotations
@@ -17,10 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_mart.llm.common import held_out, map_rows, table
+from demand_mart.llm.words import word_hashes
 
 #: Labelled texts that are kept at most (about), directions of the latent space, neighbours that vote.
 SAMPLE, DIRECTIONS, NEIGHBOURS = 4_000, 48, 15
-TERMS, REPEATS = 1022, 2
+#: Terms are dealt by hash to so many places: patterns first, then words. Two more tell how much is repeated and how much is new.
+PATTERNS, WORDS, REPEATS = 1022, 1024, 2
+TERMS = PATTERNS + WORDS
+#: The weight of a vote for one half, beside those of the neighbours.
+DOUBT = 1.0
 BLOCK = 256
 
 
@@ -38,13 +45,15 @@ CLASSES = _character_classes()
 
 
 def term_counts(text: str) -> np.ndarray:
-    """Counts of the patterns of three and five characters, and of repeated and new passages."""
+    """Counts of the patterns of three and five characters, of words, and of repeated and new passages."""
     data = np.frombuffer(b"\n" + text.encode() + b"\n\n\n\n\n\n\n", np.uint8)
     kinds = CLASSES[data]
     three = kinds[:-2] | kinds[1:-1] << 7 | kinds[2:] << 14
     five = three[:-2] * np.uint32(2654435761) ^ three[2:]
     terms = np.concatenate([three * np.uint32(2654435761), five * np.uint32(2246822519)]) >> np.uint32(12)
-    counts = np.bincount(terms % TERMS, minlength=TERMS + REPEATS).astype(np.float32)
+    counts = np.zeros(TERMS + REPEATS, np.float32)
+    counts[:PATTERNS] = np.bincount(terms % PATTERNS, minlength=PATTERNS)
+    counts[PATTERNS:TERMS] = np.bincount(word_hashes(text) & (WORDS - 1), minlength=WORDS)
     passages = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)[:-7]).view(np.uint64).ravel()
     new = len(np.unique(passages)) / max(1, len(passages))
     counts[TERMS:] = (1 - new) * len(data), new * len(data)
@@ -62,7 +71,10 @@ class QualityModel:
 
     @staticmethod
     def weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each text as a vector of length one, to which its words and everything else add half each."""
         out = np.sqrt(counts) * weights
+        for own in (slice(PATTERNS, TERMS), np.r_[:PATTERNS, TERMS : TERMS + REPEATS]):
+            out[:, own] /= np.maximum(np.linalg.norm(out[:, own], axis=1, keepdims=True), 1e-9)
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def place(self, counts: np.ndarray) -> np.ndarray:
@@ -70,14 +82,14 @@ class QualityModel:
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
-        """The weighted share of neighbours with label 1; without any labels, one half."""
+        """The weighted share of neighbours with label 1, drawn to one half by DOUBT; without any labels, one half."""
         if not len(self.labels):
             return np.full(len(counts), 0.5)
-        cosines = self.place(counts) @ self.vectors.T
+        cosines = self.weighted(counts, self.weights) @ self.space @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6).astype(np.float64) ** 4
-        return (votes * self.labels[nearest]).sum(1) / votes.sum(1)
+        return ((votes * self.labels[nearest]).sum(1) + DOUBT / 2) / (votes.sum(1) + DOUBT)
 
 
 def term_weights(docs: DataFrame) -> np.ndarray:

@@ -32,6 +32,18 @@ def test_quality(spark, small_root, odd_texts):
     assert quality_votes.score_quality(odd_texts, model).filter("score BETWEEN 0 AND 1").count() == odd_texts.count()
 
 
+def test_words_count_for_quality(spark, small_root):
+    """Good texts score lower once all letters are swapped for others, which leaves case, digits and signs as they are."""
+    docs, labels = common.table(spark, small_root, "documents"), common.table(spark, small_root, "labels")
+    model = quality_votes.learn_quality(docs, labels)
+    good = docs.join(labels.filter("quality = 1"), "doc_id").filter(common.held_out(F.col("doc_id"))).select("doc_id", "text")
+    small = "abcdefghijklmnopqrstuvwxyz"
+    turned = small[13:] + small[:13]
+    swapped = good.withColumn("text", F.translate("text", small + small.upper(), turned + turned.upper()))
+    before, after = (quality_votes.score_quality(d, model).select("doc_id", F.col("score").alias(name)) for d, name in ((good, "a"), (swapped, "b")))
+    assert before.join(after, "doc_id").select(F.avg((F.col("b") < F.col("a")).cast("int"))).first()[0] > 0.95
+
+
 @pytest.mark.parametrize("length", [1_000, 1_001, 40_000, 40_001])
 def test_repeats_count_at_any_distance(length):
     """A text that is there twice is half new, whatever its length."""
