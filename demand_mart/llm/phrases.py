@@ -36,6 +36,8 @@ SIGNS[[ord(" "), ord("\t"), *ENDS]] = 0
 IS_END = np.isin(np.arange(256), list(ENDS))
 #: Followers that a container may hold before it bursts, and that a whole trie may hold.
 BURST, HELD = 4_096, 1 << 19
+#: Characters of texts that are taken together.
+TOGETHER = 1 << 18
 #: Followers in one run that is sent on, and occurrences of words for each part that runs are merged in.
 RUN, PART = 1 << 12, 1 << 19
 #: There are at most so many very common words: each makes up a share of all words that is the inverse of this.
@@ -58,6 +60,19 @@ def words_in_pieces(text: str, lang: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return numbers ^ numbers >> np.uint64(29), piece, starts, starts + lengths
 
 
+def joined_texts(rows: Iterator[dict]) -> Iterator[tuple[str, int, str]]:
+    """Language, its number and texts of it, joined by line ends, which no phrase crosses."""
+    held: dict[tuple[str, int], list[str]] = {}
+    size = 0
+    for row in rows:
+        held.setdefault((row["lang"], row["lang_number"]), []).append(row["text"])
+        size += len(row["text"]) + 1
+        if size > TOGETHER:
+            yield from ((*lang, "\n".join(texts)) for lang, texts in held.items())
+            held, size = {}, 0
+    yield from ((*lang, "\n".join(texts)) for lang, texts in held.items())
+
+
 class PhraseTrie:
     """Numbers of phrases, by first word, and in large subtrees also by second word."""
 
@@ -76,23 +91,40 @@ class PhraseTrie:
             after[after[:, i - 1] == 0, i] = 0
         starts = np.flatnonzero((words != 0) & (after[:, 0] != 0))
         starts = starts[starts < last - first]
-        data, width = after[starts].tobytes(), 8 * (LONGEST - 1)
-        for at, first in enumerate(words[starts].tolist()):
-            rest = data[at * width : (at + 1) * width]
-            container = subtree = self.subtrees.setdefault(first, {})
-            if first in self.burst:
-                container, rest = subtree.setdefault(rest[:8], {}), rest[8:]
-            if rest in container:
-                container[rest] += 1
-            else:
-                container[rest] = 1
-                self.held += 1
-                self.sizes[first] = size = self.sizes.get(first, 0) + 1
-                if size == BURST:
-                    self.subtrees[first] = parts = {}
-                    for key, n in subtree.items():
-                        parts.setdefault(key[:8], {})[key[8:]] = n
-                    self.burst.add(first)
+        starts = starts[np.argsort(words[starts])]
+        own, rests = words[starts], after[starts].view(f"V{8 * (LONGEST - 1)}").ravel().tolist()
+        ends = np.flatnonzero(np.concatenate([own[1:] != own[:-1], [True]])) + 1 if len(own) else starts
+        start = 0
+        for word, end in zip(own[ends - 1].tolist(), ends.tolist(), strict=True):
+            self.count(word, rests[start:end])
+            start = end
+
+    def count(self, first: int, rests: list[bytes]) -> None:
+        """Count each of `rests`, the words after an occurrence of `first`."""
+        subtree, new = self.subtrees.setdefault(first, {}), 0
+        if first in self.burst:
+            for rest in rests:
+                second, rest = rest[:8], rest[8:]
+                container = subtree.get(second)
+                if container is None:
+                    container = subtree[second] = {}
+                if rest in container:
+                    container[rest] += 1
+                else:
+                    container[rest] = 1
+                    new += 1
+        else:
+            new -= len(subtree)
+            for rest in rests:
+                subtree[rest] = subtree.get(rest, 0) + 1
+            new += len(subtree)
+        self.held += new
+        self.sizes[first] = size = self.sizes.get(first, 0) + new
+        if size >= BURST and first not in self.burst:
+            self.subtrees[first] = parts = {}
+            for key, n in subtree.items():
+                parts.setdefault(key[:8], {})[key[8:]] = n
+            self.burst.add(first)
 
     def spill(self, keep: int) -> tuple[np.ndarray, np.ndarray]:
         """Phrases of LONGEST words, and their numbers, from the largest subtrees, until at most `keep` are left."""
@@ -157,15 +189,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def rows(texts: Iterator[dict]) -> Iterator[tuple]:
         held: dict[int, list] = {}
-        for row in texts:
-            data = row["text"].encode()
-            found, _, starts, ends = words_in_pieces(row["text"], row["lang_number"])
+        for lang, lang_number, text in joined_texts(texts):
+            data = text.encode()
+            found, _, starts, ends = words_in_pieces(text, lang_number)
             kinds, first, times = np.unique(found, return_index=True, return_counts=True)
             for kind, at, n in zip(kinds.view(np.int64).tolist(), first.tolist(), times.tolist(), strict=True):
                 if kind in held:
                     held[kind][2] += n
                 else:
-                    held[kind] = [row["lang"], data[starts[at] : ends[at]].lower(), n]
+                    held[kind] = [lang, data[starts[at] : ends[at]].lower(), n]
             if len(held) > HELD // 2:
                 yield from ((kind, *own) for kind, own in held.items())
                 held.clear()
@@ -201,16 +233,25 @@ def phrase_counts(docs: DataFrame, words: DataFrame, total: int, least: int) ->
             start = end
 
     def counted(texts: Iterator[dict]) -> Iterator[tuple]:
-        trie = PhraseTrie()
-        for row in texts:
-            found, piece, _, _ = words_in_pieces(row["text"], row["lang_number"])
-            found[~frequent.value.has(found.view(np.int64))] = 0
-            # A zero between pieces keeps phrases inside them.
-            found = np.insert(found, np.flatnonzero(np.diff(piece)) + 1, 0)
-            for start in range(0, len(found), HELD // 4):
-                trie.add(found, start, start + HELD // 4)
+        trie, waiting, size = PhraseTrie(), [], 0
+
+        def added() -> Iterator[tuple]:
+            words = np.concatenate([np.empty(0, np.uint64), *waiting])
+            for start in range(0, len(words), HELD // 4):
+                trie.add(words, start, start + HELD // 4)
                 if trie.held > HELD:
                     yield from runs(trie, HELD // 2)
+
+        for _, lang_number, text in joined_texts(texts):
+            found, piece, _, _ = words_in_pieces(text, lang_number)
+            found[~frequent.value.has(found.view(np.int64))] = 0
+            # A zero between pieces keeps phrases inside them.
+            waiting += [np.insert(found, np.flatnonzero(np.diff(piece)) + 1, 0), np.zeros(1, np.uint64)]
+            size += len(waiting[-2])
+            if size > HELD // 4:
+                yield from added()
+                waiting, size = [], 0
+        yield from added()
         yield from runs(trie, 0)
 
     def summed(some: Iterator[dict]) -> Iterator[tuple]:
@@ -237,7 +278,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, total: int, least: int) ->
                     often = (sums >= least) | (np.isin(first[new][:, :2], common.value).all(axis=1) if size == 2 else False)
                     yield from zip(first[new][often].view(np.int64).tolist(), sums[often].tolist(), strict=True)
 
-    sent = map_rows(docs.select("lang_number", "text"), "part int, run binary", counted)
+    sent = map_rows(docs, "part int, run binary", counted)
     found = map_rows(sent.repartition("part").sortWithinPartitions("part"), "terms array<long>, n long", summed)
     return found.groupBy("terms").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
