@@ -236,7 +236,9 @@ def _comparison(tables: DemandTables, detail_of, role: str, weekly: bool) -> Dat
     links = broadcast_if_small(links.select(
         "plant", F.col("run_ts").alias("target_ts"), F.col("cmp_type").alias("run_type"),
         F.col("cmp_ts").alias("run_ts")))
-    rows = detail_of(tables).join(links, list(RUN)).where(_included(exclude))
+    # Only the runs compared with are unpacked; opening balances need no unpacking.
+    detail = detail_of(tables, links) if weekly else detail_of(tables)
+    rows = detail.join(links, list(RUN)).where(_included(exclude))
     keys = ["plant", "target_ts", "item_id"] + (["week"] if weekly else [])
     return (rows.groupBy(*keys).agg(F.sum(f"qty_{measure}").alias(role))
                 .withColumnRenamed("target_ts", "run_ts")
