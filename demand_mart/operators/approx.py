@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import OPENING_WEEK
+from demand_mart.functions.joins import small_table
 from demand_mart.schemas import WEEKLY_RUN
 
 # Relative standard deviation of the HyperLogLog++ distinct count.
@@ -41,11 +42,12 @@ def approx_top_parts(weekly: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Part numbers carrying at least ``min_share`` of all positive SY ZP8 demand.
 
     Per-part sums are aggregated map-side, so the shuffle carries one partial
-    sum per part and task; the grand total joins as a single broadcast row.
+    sum per part and task. They are stored once; the grand total comes from them
+    and joins as a single broadcast row.
     """
     pos = weekly.where((F.col("run_type") == WEEKLY_RUN) & (F.col("qty_zp8") > 0))
-    parts = pos.groupBy(F.trim("part_no").alias("part_no")).agg(F.sum("qty_zp8").alias("_zp8"))
-    total = pos.agg(F.sum("qty_zp8").alias("_total")).withColumn("_k", F.lit(1))  # exactly one row
+    parts = small_table(pos.groupBy(F.trim("part_no").alias("part_no")).agg(F.sum("qty_zp8").alias("_zp8")))
+    total = parts.agg(F.sum("_zp8").alias("_total")).withColumn("_k", F.lit(1))  # exactly one row
     share = F.col("_zp8").cast("double") / F.col("_total")
     return (parts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
                  .where(share >= min_share)
