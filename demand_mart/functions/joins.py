@@ -9,6 +9,17 @@ from demand_mart.sources.storage import shared_folder
 
 # Row bound for small lookup sides (run lists, partition lists, calendars).
 SMALL_ROWS = 500_000
+# Packed records per task. Each unpacks to 217 days or about 32 weeks, which then fit the task's memory.
+TASK_RECORDS = 8_000
+
+
+def tasks_for(packed: DataFrame) -> int:
+    """In how many tasks to unpack packed records, so that a task's work does not grow with the input.
+
+    Sizes in bytes say little here: packed records shrink a lot in a shuffle.
+    """
+    n = packed.count()
+    return max(2, n // TASK_RECORDS + 1, min(packed.sparkSession.sparkContext.defaultParallelism, n // 500))
 
 
 def small_table(df: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ ingest job or the same frames derived lazily from the landing records.
 
 Layout of the computation (one plan for all runs):
 
-* daily rows are rolled up to ISO weeks per carrier run, map-side first;
+* each record's days are added up to ISO weeks while still packed, so one row
+  per record is shuffled in place of 32 weeks or 217 days;
 * one header per carrier and run is chosen and joined to the carrier's
   attributes (item, usage, part, class);
+* the packed weeks are dealt by item before they are unpacked, and all later
+  groups and windows are within an item;
 * weekly rows and opening balances of *every* run form one frame of
   contributions; comparison runs are attached by a broadcast of the small
   as-of link table, so each contribution is tagged with the SY run it serves
@@ -26,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import OPENING_WEEK, iso_week, join_key, pad_code
-from demand_mart.functions.joins import broadcast_if_small, small_broadcast
+from demand_mart.functions.joins import broadcast_if_small, small_broadcast, tasks_for
 from demand_mart.operators import records as rec
 from demand_mart.operators.runs import comparison_links, comparison_runs, runs_of, sy_runs
 from demand_mart.schemas import (
@@ -40,11 +43,16 @@ ATTRIBUTES = ("item_id", "usage", "part_no", "demand_class", "zp8_plant", "custo
 
 @dataclass(frozen=True)
 class DemandTables:
-    """Run headers, daily quantities and carriers of the current records."""
+    """Run headers, daily quantities and carriers of the current records.
+
+    ``packed`` holds the daily quantities once more, with one row per record
+    (:func:`records.packed_quantities`). Without it, ``daily`` is read instead.
+    """
 
     headers: DataFrame
     daily: DataFrame
     carriers: DataFrame
+    packed: DataFrame | None = None
 
 
 def tables_from_records(records: DataFrame, known_carriers: DataFrame) -> DemandTables:
@@ -59,6 +67,7 @@ def tables_from_records(records: DataFrame, known_carriers: DataFrame) -> Demand
         headers=rec.run_headers(current),
         daily=rec.daily_quantities(current),
         carriers=rec.merge_carriers(rec.carriers_from_records(typed), known_carriers),
+        packed=rec.packed_quantities(current),
     )
 
 
@@ -84,42 +93,57 @@ def carrier_runs(tables: DemandTables) -> DataFrame:
     return chosen_headers(tables.headers).join(carrier_attributes(tables.carriers), "carrier_id")
 
 
-def weekly_sums(daily: DataFrame) -> DataFrame:
-    """Daily quantities rolled up to ISO weeks per carrier run (valid run times only).
+def _quantities_of(tables: DemandTables, runs: DataFrame | None = None, keys=()) -> DataFrame:
+    """Packed quantities, or else daily rows, of the given runs (by default all) with a valid run time."""
+    df = tables.daily if tables.packed is None else tables.packed
+    df = df.where(F.col("run_ts").isNotNull())
+    if runs is None:
+        return df
+    return (prune_to_runs(df, runs) if "run_stamp" in keys else df).join(runs, list(keys), "left_semi")
 
-    The aggregate is partial on the map side, so a carrier run's 217 days
-    leave each task as about 32 weekly rows. Days are grouped by the Monday
-    before them; the label of the week is only made for what is left.
-    """
+
+def _packed_weeks(quantities: DataFrame) -> DataFrame:
+    """Weekly sums in arrays, one row per record (per week if the quantities are daily rows)."""
+    if "payload" in quantities.columns:
+        return rec.packed_weeks(quantities)
     monday = F.date_sub("demand_date", F.weekday("demand_date"))
-    keys = ("carrier_run_id", *RUN, "run_stamp")
-    return (daily.where(F.col("run_ts").isNotNull())
-                 .groupBy(*keys, monday.alias("_monday"))
-                 .agg(*[F.sum(F.col(q).cast("long")).alias(q) for q in QUANTITIES])
-                 .select(*keys, iso_week("_monday").alias("week"), *QUANTITIES))
+    return (quantities.groupBy("carrier_run_id", *RUN, "run_stamp", monday.alias("monday"))
+                      .agg(*[F.sum(F.col(q).cast("long")).alias(q) for q in QUANTITIES])
+                      .select("carrier_run_id", *RUN, "run_stamp", "monday", F.array(F.struct(*QUANTITIES)).alias("weeks")))
+
+
+def _unpack_weeks(packed: DataFrame) -> DataFrame:
+    """One row per week, with the ``monday`` of each."""
+    kept = [c for c in packed.columns if c not in ("monday", "weeks")]
+    return (packed.select(*kept, "monday", F.posexplode("weeks").alias("_week", "_sums"))
+                  .select(*kept, F.date_add("monday", 7 * F.col("_week")).alias("monday"), "_sums.*"))
 
 
-def weekly_detail(tables: DemandTables, runs: DataFrame | None = None,
-                  cruns: DataFrame | None = None) -> DataFrame:
+def weekly_sums(quantities: DataFrame) -> DataFrame:
+    """Quantities rolled up to ISO weeks per carrier run.
+
+    Only repeated records have anything left to add up after unpacking. They
+    meet in one task, and the join of a carrier run with its header stays there.
+    """
+    keys = ("carrier_run_id", *RUN)
+    dealt = _packed_weeks(quantities).repartition(tasks_for(quantities), *keys)
+    return (_unpack_weeks(dealt).groupBy(*keys, "run_stamp", "monday")
+                                .agg(*[F.sum(q).alias(q) for q in QUANTITIES])
+                                .select(*keys, "run_stamp", iso_week("monday").alias("week"), *QUANTITIES))
+
+
+def weekly_detail(tables: DemandTables, runs: DataFrame | None = None) -> DataFrame:
     """Weekly sums per carrier run with the carrier's attributes and chosen parameters.
 
-    ``runs`` (run_type, plant, run_ts, optionally run_stamp) restricts the work
-    to those runs before anything is unpacked or joined. With the stamp, the
-    filter is on the stored tables' partition columns, so dynamic partition
-    pruning reads only those runs' partitions. ``cruns`` reuses
-    :func:`carrier_runs`.
+    ``runs`` (run_type, plant, run_ts) restricts the work to those runs before
+    anything is unpacked or joined.
     """
-    daily = tables.daily
-    cruns = carrier_runs(tables) if cruns is None else cruns
+    cruns, small = carrier_runs(tables), None
     if runs is not None:
-        keys = [*RUN, "run_stamp"] if "run_stamp" in runs.columns else list(RUN)
-        small = small_broadcast(runs.select(*keys).distinct())
-        if "run_stamp" in keys:
-            daily = prune_to_runs(daily, small)
-        daily = daily.join(small, keys, "left_semi")
-        cruns = cruns.join(small, keys, "left_semi")
+        small = small_broadcast(runs.select(*RUN).distinct())
+        cruns = cruns.join(small, list(RUN), "left_semi")
     header = cruns.select("carrier_run_id", *RUN, "carrier_id", *ATTRIBUTES, *PARAMS)
-    return weekly_sums(daily).join(header, ["carrier_run_id", *RUN])
+    return weekly_sums(_quantities_of(tables, small, RUN)).join(header, ["carrier_run_id", *RUN])
 
 
 def prune_to_runs(df: DataFrame, runs: DataFrame, most: int = 1000) -> DataFrame:
@@ -161,19 +185,24 @@ def opening_balances(tables: DemandTables) -> DataFrame:
 def run_snapshot(tables: DemandTables, run_type: str | None = None, plant: str | None = None,
                  run_ts=None) -> DataFrame:
     """Daily rows of runs joined to one header per carrier and to the carrier's attributes."""
-    daily = tables.daily.where(F.col("run_ts").isNotNull())
-    cruns = carrier_runs(tables)
+    quantities, cruns = _quantities_of(tables), carrier_runs(tables)
     for name, value in (("run_type", run_type), ("plant", plant), ("run_ts", run_ts)):
         if value is not None:
-            daily = daily.where(F.col(name) == F.lit(value))
+            quantities = quantities.where(F.col(name) == F.lit(value))
             cruns = cruns.where(F.col(name) == F.lit(value))
-    header = cruns.select("carrier_run_id", *RUN, "item_id", "carrier_id", "usage", "part_no",
-                          "zp8_plant", "customer_plant", "customer", "demand_class", *PARAMS,
-                          *CUMULATIVES)
-    return daily.join(header, ["carrier_run_id", *RUN]).select(
+    described = ("item_id", "carrier_id", "usage", "part_no", "zp8_plant", "customer_plant", "customer",
+                 "demand_class", *PARAMS, *CUMULATIVES)
+    keys = ("carrier_run_id", *RUN)
+    header = cruns.select(*keys, F.struct(*described).alias("_header"))
+    if "payload" in quantities.columns:
+        # Records meet their header while packed, and are unpacked afterwards.
+        dealt = quantities.repartition(tasks_for(quantities), *keys)
+        daily = rec.daily_rows(dealt.join(header, list(keys)), (*keys, "run_stamp", "_header")).withColumn("daily_id", rec.daily_id())
+    else:
+        daily = quantities.join(header, list(keys))
+    return daily.select(
         "carrier_run_id", "daily_id", "run_type", "run_stamp", "run_ts", "plant", "demand_date",
-        *QUANTITIES, "item_id", "carrier_id", "usage", "part_no", "zp8_plant", "customer_plant",
-        "customer", "demand_class", *PARAMS, *CUMULATIVES,
+        *QUANTITIES, *[F.col(f"_header.{c}").alias(c) for c in described],
     )
 
 
@@ -298,11 +327,17 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
 
     # Every run any target needs, each tagged with the target it serves and its role.
     # The stamp lets stored tables prune to those runs' partitions.
-    needed = small_broadcast(role_runs.select(*RUN, "run_stamp").distinct())
-    cruns = carrier_runs(replace(tables, headers=prune_to_runs(tables.headers, needed)))
-    detail = weekly_detail(tables, needed, cruns).withColumn("_opening", F.lit(False))
-    opening = opening_detail(tables, cruns).join(needed, [*RUN, "run_stamp"], "left_semi")
-    rows = detail.unionByName(opening.withColumn("_opening", F.lit(True)))
+    keys = [*RUN, "run_stamp"]
+    needed = small_broadcast(role_runs.select(*keys).distinct())
+    cruns = carrier_runs(replace(tables, headers=prune_to_runs(tables.headers, needed))).join(needed, keys, "left_semi")
+    item = ("item_id", "usage", "part_no", "demand_class", *PARAMS)
+    quantities = _quantities_of(tables, needed, keys)
+    detail = (_packed_weeks(quantities).join(cruns.select("carrier_run_id", *RUN, *item), ["carrier_run_id", *RUN])
+                                       .select(*keys, *item, F.lit(False).alias("_opening"), "monday", "weeks"))
+    balances = F.array(F.struct(*[F.col(c).cast("long").alias(q) for c, q in zip(CUMULATIVES, QUANTITIES)]))
+    opening = cruns.select(*keys, *item, F.lit(True).alias("_opening"), F.lit(None).cast("date").alias("monday"), balances.alias("weeks"))
+    # All that follows is within an item, so its rows are dealt here and only once.
+    rows = _unpack_weeks(detail.unionByName(opening).repartition(tasks_for(quantities), "plant", "item_id"))
 
     # Each run's carriers are added up before the run is copied to the targets it serves.
     cls = F.col("demand_class")
@@ -311,7 +346,8 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
              for name, codes in CLASS_GROUPS.items()]
     aggs += [F.sum(F.when(_included(exclude), F.col(f"qty_{measure}"))).alias(f"_cmp_{name}")
              for name, _, measure, exclude in COMPARISONS]
-    per_run = rows.groupBy(*RUN, "run_stamp", "item_id", "week", "_opening", "usage", "part_no", *PARAMS).agg(*aggs)
+    per_run = (rows.groupBy(*keys, "item_id", "monday", "_opening", "usage", "part_no", *PARAMS).agg(*aggs)
+                   .withColumn("week", F.when(F.col("_opening"), OPENING_WEEK).otherwise(iso_week("monday"))))
     grouped = per_run.join(role_runs.drop("run_stamp"), list(RUN))
 
     own = F.col("role") == "own"

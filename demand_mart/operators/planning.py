@@ -6,8 +6,6 @@ one item, the runs of one carrier or the items of one run, and never pairs of th
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,7 +100,7 @@ def order_dates(tables: DemandTables, calendar: DataFrame) -> DataFrame:
     numbered = (span.join(days, ["plant", "date"], "left")
                     .withColumn("_before", F.coalesce(F.sum("workday").over(earlier), F.lit(0))))
     numbered = small_broadcast(numbered.select("plant", "date", "workday", "_before"))
-    rows = run_snapshot(replace(tables, daily=tables.daily.where(F.col("qty_zp8") != 0)), WEEKLY_RUN)
+    rows = run_snapshot(tables, WEEKLY_RUN).where(F.col("qty_zp8") != 0)
     # Tenths of days as whole numbers, so that adding them up is exact.
     lead = sum((F.round(10 * F.col(c)).cast("long") for c in LEAD_TIMES), F.lit(0))
     rows = rows.select(*ITEM, "demand_date", "qty_zp8", F.when(lead >= 0, F.ceil(lead / 10)).alias("_lead"))

@@ -6,6 +6,8 @@ of four quantities packed into a 6,076-character payload.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from demand_mart.functions.columns import (
 from demand_mart.functions.joins import broadcast_if_small, small_broadcast
 from demand_mart.schemas import (
     CARRIER_COLUMNS, CUMULATIVES, DAILY_COLUMNS, FIELD_WIDTH, HEADER_COLUMNS, HORIZON_DAYS,
-    IDENTITY, LEAD_TIMES, LIMITS, MEASURES, PAYLOAD_LENGTH, RUN_PARTITION, RUN_TYPES, SLOT_WIDTH,
-    TYPED_COLUMNS,
+    IDENTITY, LEAD_TIMES, LIMITS, MEASURES, PACKED_COLUMNS, PAYLOAD_LENGTH, QUANTITIES, RUN_PARTITION, RUN_TYPES,
+    SLOT_WIDTH, TYPED_COLUMNS,
 )
 
 # Pads a short payload; it is no digit, so a field the payload cuts off reads as NULL.
@@ -143,11 +145,70 @@ def daily_quantities(typed: DataFrame) -> DataFrame:
     is NULL; zeros stay zeros.
     """
     keep = ("carrier_run_id", "run_type", "run_stamp", "run_ts", "plant")
-    days = daily_rows(typed, keep)
-    days = days.withColumn(
-        "daily_id", F.concat_ws("|", "carrier_run_id", F.date_format("demand_date", "yyyy-MM-dd"))
-    )
-    return days.select(*DAILY_COLUMNS)
+    return daily_rows(typed, keep).withColumn("daily_id", daily_id()).select(*DAILY_COLUMNS)
+
+
+def daily_id() -> Column:
+    """The key of a daily row: its carrier run and day."""
+    return F.concat_ws("|", "carrier_run_id", F.date_format("demand_date", "yyyy-MM-dd"))
+
+
+def packed_quantities(typed: DataFrame) -> DataFrame:
+    """What :func:`daily_quantities` unpacks, still packed: one row per record, so it is cheap to move."""
+    return typed.select(*PACKED_COLUMNS)
+
+
+def _week_sums(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Array:
+    """Sums per week: of a payload of digits only, or else of its fields as numbers."""
+    parts = [_sum_weeks(*(c.slice(i, 1000) for c in (payload, fields, weekday))) for i in range(0, len(payload), 1000)]
+    return pa.concat_arrays(parts)
+
+
+def _sum_weeks(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Array:
+    clean = payload.is_valid().to_numpy(zero_copy_only=False)
+    days = np.zeros((len(payload), HORIZON_DAYS, len(MEASURES)), np.int64)
+    known = np.ones(days.shape, np.int64)
+    text = "".join(payload.drop_null().to_pylist()).encode()
+    digits = np.frombuffer(text, np.uint8).reshape(-1, HORIZON_DAYS, len(MEASURES), FIELD_WIDTH) - ord("0")
+    numbers = np.zeros(digits.shape[:-1], np.int32)
+    for i in range(FIELD_WIDTH):
+        numbers = numbers * 10 + digits[..., i]
+    days[clean] = numbers
+    if not clean.all():
+        read = fields.drop_null().flatten()
+        days[~clean] = read.fill_null(0).to_numpy().reshape(-1, *days.shape[1:])
+        known[~clean] = read.is_valid().to_numpy(zero_copy_only=False).reshape(-1, *days.shape[1:])
+
+    # Records that start on the same weekday have the same days in each week; without a date, all days are one week.
+    first = weekday.fill_null(-1).to_numpy()
+    sums, counts = (np.zeros((len(payload), HORIZON_DAYS // 7 + 1, len(MEASURES)), np.int64) for _ in range(2))
+    weeks = np.zeros(len(payload), np.int64)
+    for day in np.unique(first):
+        own = first == day
+        starts = [0] if day < 0 else [0, *range(7 - day, HORIZON_DAYS, 7)]
+        weeks[own] = len(starts)
+        sums[own, :len(starts)] = np.add.reduceat(days[own], starts, axis=1)
+        counts[own, :len(starts)] = np.add.reduceat(known[own], starts, axis=1)
+    used = np.arange(sums.shape[1]) < weeks[:, None]
+    sums, missing = sums[used], counts[used] == 0
+    columns = [pa.array(sums[:, i], mask=missing[:, i]) for i in range(len(MEASURES))]
+    offsets = pa.array(np.concatenate([[0], np.cumsum(weeks)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(QUANTITIES)))
+
+
+def packed_weeks(packed: DataFrame) -> DataFrame:
+    """The weekly sums of each record in one array: ``monday`` of the first week (NULL without a date) and ``weeks``.
+
+    Payloads of digits only, the common case, are read in bulk; the strict
+    rule for numbers is applied to the fields of all others.
+    """
+    padded = F.rpad(F.coalesce("payload", F.lit("")), PAYLOAD_LENGTH, PAD_CHAR)
+    fields = F.regexp_extract_all(padded, F.lit(f"(?s)(.{{{FIELD_WIDTH}}})"), F.lit(1))
+    week_sums = F.arrow_udf(_week_sums, "array<struct<" + ", ".join(f"{q}: bigint" for q in QUANTITIES) + ">>")
+    sums = week_sums("_digits", F.when(F.col("_digits").isNull(), F.transform(fields, parse_number)), F.weekday("start_date"))
+    packed = packed.withColumn("_digits", F.when(all_digits(F.col("payload")), F.col("payload")))
+    return packed.select(*[c for c in PACKED_COLUMNS if c not in ("start_date", "payload")],
+                         F.date_sub("start_date", F.weekday("start_date")).alias("monday"), sums.alias("weeks"))
 
 
 def _latest_carrier_row(df: DataFrame) -> DataFrame:

@@ -51,6 +51,9 @@ DAILY_COLUMNS = (
     "demand_date", *QUANTITIES,
 )
 
+# The daily quantities of a record before they are unpacked.
+PACKED_COLUMNS = ("carrier_run_id", "run_type", "run_stamp", "run_ts", "plant", "start_date", "payload")
+
 CARRIER_COLUMNS = (*IDENTITY, "carrier_id", "run_ts")
 
 # Partition columns of the stored run headers and daily quantities.
@@ -120,6 +123,7 @@ _TYPES = {
 CARRIER_SCHEMA = _struct([(c, _TYPES[c]) for c in CARRIER_COLUMNS])
 HEADER_SCHEMA = _struct([(c, _TYPES[c]) for c in HEADER_COLUMNS])
 DAILY_SCHEMA = _struct([(c, _TYPES[c]) for c in DAILY_COLUMNS])
+PACKED_SCHEMA = _struct([(c, _TYPES[c]) for c in PACKED_COLUMNS])
 MART_SCHEMA = _struct([(c, _TYPES[c]) for c in MART_COLUMNS])
 PARAMETER_SET_SCHEMA = _struct([("set_id", _L), *((c, _TYPES[c]) for c in PARAMS)])
 MART_LOADS_SCHEMA = _struct([("plant", _S), ("run_stamp", _S), ("run_ts", _TS), ("loaded_at", _TS)])
