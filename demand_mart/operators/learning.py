@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demand_mart.functions.joins import broadcast_if_small
+from demand_mart.functions.joins import broadcast_if_small, small_table
 from demand_mart.operators.mart import DemandTables, opening_balances
 from demand_mart.schemas import PARAMS, WEEKLY_RUN
 
@@ -106,7 +106,8 @@ def carrier_dropout_risk(tables: DemandTables, weekly: DataFrame) -> DataFrame:
     A logistic regression is fitted on every earlier (carrier, run) with its
     known outcome and applied to the carriers of each plant's latest run.
     """
-    history = carrier_history(tables, weekly)
+    # Scaling, fitting and scoring each read the history, so it is computed once and stored.
+    history = small_table(carrier_history(tables, weekly))
     train = history.where(F.col("dropped").isNotNull())
     score = history.where(F.col("dropped").isNull())
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw")
