@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from demand_mart.functions.joins import broadcast_if_small, small_table
 from demand_mart.operators.mart import DemandTables, opening_balances
 from demand_mart.schemas import PARAMS, WEEKLY_RUN
+from demand_mart.sources.storage import stored_once
 
 
 def _item_weeks(mart_weekly: DataFrame) -> DataFrame:
@@ -35,8 +36,11 @@ def forecast_sy_demand(mart_weekly: DataFrame) -> DataFrame:
     fallbacks is used: the latest earlier B2 run's value, or the item's mean
     weekly level in the previous run. Each plant's fallback is the one with
     the lower mean absolute error when backtested on its earlier SY runs.
+
+    The latest runs, the backtest and the forecast each read the item-weeks,
+    so these are computed once and stored.
     """
-    rows = _item_weeks(mart_weekly)
+    rows = stored_once(_item_weeks(mart_weekly), "item_weeks")
     latest = broadcast_if_small(rows.groupBy("plant").agg(F.max("run_ts").alias("_latest")))
     rows = rows.join(latest, "plant")
     b2_first = F.coalesce("b2", "level", F.lit(0.0))

@@ -37,6 +37,13 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/demand_mart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, for several steps that read it; the rows are stored in a fresh folder."""
+    path = f"{new_workspace(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

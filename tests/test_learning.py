@@ -44,3 +44,12 @@ def test_dropout_labels_by_brute_force(spark):
     assert got == want
     seen = {(r["carrier_id"].split("|")[-1], r["run_ts"]): r["runs_seen"] for r in hist}
     assert seen[("A1", runs[2])] == 3 and seen[("OT", runs[2])] == 2
+
+
+def test_forecast_computes_the_mart_once(spark):
+    """The forecast reads stored item-weeks; building it again for each step would show in its plan."""
+    rows = [("08", run, "i", f"2021-{w:02d}", 5 * w, previous, 4) for run in (1, 2) for w, previous in ((1, 5), (2, None))]
+    mart = spark.createDataFrame(rows, "plant string, run_ts int, item_id string, week string, total_zp8 long, zp8_previous_run long, qty_b2 long")
+    forecast = L.forecast_sy_demand(mart)
+    assert "Window" not in forecast._jdf.queryExecution().executedPlan().toString()
+    assert {(r["week"], r["predicted_zp8"]) for r in forecast.collect()} == {("2021-01", 5.0), ("2021-02", 5.0)}
