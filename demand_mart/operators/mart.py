@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_mart.functions.columns import OPENING_WEEK, iso_week, join_key, pad_code
-from demand_mart.functions.joins import broadcast_if_small, small_broadcast, tasks_for
+from demand_mart.functions.joins import broadcast_if_small, join_tasks_for, small_broadcast, tasks_for
 from demand_mart.operators import records as rec
 from demand_mart.operators.runs import comparison_links, comparison_runs, runs_of, sy_runs
 from demand_mart.schemas import (
@@ -89,8 +89,13 @@ def carrier_attributes(carriers: DataFrame) -> DataFrame:
 
 
 def carrier_runs(tables: DemandTables) -> DataFrame:
-    """One row per carrier and run: chosen header, parameters, cumulatives and attributes."""
-    return chosen_headers(tables.headers).join(carrier_attributes(tables.carriers), "carrier_id")
+    """One row per carrier and run: chosen header, parameters, cumulatives and attributes.
+
+    Headers are dealt by carrier once, to choose and to join them.
+    """
+    tasks = join_tasks_for(tables.headers)
+    headers = chosen_headers(tables.headers.repartition(tasks, "carrier_id"))
+    return headers.join(carrier_attributes(tables.carriers).repartition(tasks, "carrier_id"), "carrier_id")
 
 
 def _quantities_of(tables: DemandTables, runs: DataFrame | None = None, keys=()) -> DataFrame:
@@ -119,14 +124,15 @@ def _unpack_weeks(packed: DataFrame) -> DataFrame:
                   .select(*kept, F.date_add("monday", 7 * F.col("_week")).alias("monday"), "_sums.*"))
 
 
-def weekly_sums(quantities: DataFrame) -> DataFrame:
-    """Quantities rolled up to ISO weeks per carrier run.
+def weekly_sums(quantities: DataFrame, tasks: int) -> DataFrame:
+    """Quantities rolled up to ISO weeks per carrier run, in ``tasks`` tasks.
 
     Only repeated records have anything left to add up after unpacking. They
-    meet in one task, and the join of a carrier run with its header stays there.
+    meet in one task, and the join of a carrier run with its header stays there
+    if headers are dealt in the same way.
     """
     keys = ("carrier_run_id", *RUN)
-    dealt = _packed_weeks(quantities).repartition(tasks_for(quantities), *keys)
+    dealt = _packed_weeks(quantities).repartition(tasks, *keys)
     return (_unpack_weeks(dealt).groupBy(*keys, "run_stamp", "monday")
                                 .agg(*[F.sum(q).alias(q) for q in QUANTITIES])
                                 .select(*keys, "run_stamp", iso_week("monday").alias("week"), *QUANTITIES))
@@ -143,7 +149,9 @@ def weekly_detail(tables: DemandTables, runs: DataFrame | None = None) -> DataFr
         small = small_broadcast(runs.select(*RUN).distinct())
         cruns = cruns.join(small, list(RUN), "left_semi")
     header = cruns.select("carrier_run_id", *RUN, "carrier_id", *ATTRIBUTES, *PARAMS)
-    return weekly_sums(_quantities_of(tables, small, RUN)).join(header, ["carrier_run_id", *RUN])
+    quantities, keys = _quantities_of(tables, small, RUN), ["carrier_run_id", *RUN]
+    tasks = join_tasks_for(quantities)
+    return weekly_sums(quantities, tasks).join(header.repartition(tasks, *keys), keys)
 
 
 def prune_to_runs(df: DataFrame, runs: DataFrame, most: int = 1000) -> DataFrame:
@@ -196,8 +204,9 @@ def run_snapshot(tables: DemandTables, run_type: str | None = None, plant: str |
     header = cruns.select(*keys, F.struct(*described).alias("_header"))
     if "payload" in quantities.columns:
         # Records meet their header while packed, and are unpacked afterwards.
-        dealt = quantities.repartition(tasks_for(quantities), *keys)
-        daily = rec.daily_rows(dealt.join(header, list(keys)), (*keys, "run_stamp", "_header")).withColumn("daily_id", rec.daily_id())
+        tasks = join_tasks_for(quantities)
+        dealt = quantities.repartition(tasks, *keys).join(header.repartition(tasks, *keys), list(keys))
+        daily = rec.daily_rows(dealt, (*keys, "run_stamp", "_header")).withColumn("daily_id", rec.daily_id())
     else:
         daily = quantities.join(header, list(keys))
     return daily.select(
@@ -332,7 +341,9 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
     cruns = carrier_runs(replace(tables, headers=prune_to_runs(tables.headers, needed))).join(needed, keys, "left_semi")
     item = ("item_id", "usage", "part_no", "demand_class", *PARAMS)
     quantities = _quantities_of(tables, needed, keys)
-    detail = (_packed_weeks(quantities).join(cruns.select("carrier_run_id", *RUN, *item), ["carrier_run_id", *RUN])
+    tasks, carrier_run = join_tasks_for(quantities), ["carrier_run_id", *RUN]
+    header = cruns.select(*carrier_run, *item).repartition(tasks, *carrier_run)
+    detail = (_packed_weeks(quantities).repartition(tasks, *carrier_run).join(header, carrier_run)
                                        .select(*keys, *item, F.lit(False).alias("_opening"), "monday", "weeks"))
     balances = F.array(F.struct(*[F.col(c).cast("long").alias(q) for c, q in zip(CUMULATIVES, QUANTITIES)]))
     opening = cruns.select(*keys, *item, F.lit(True).alias("_opening"), F.lit(None).cast("date").alias("monday"), balances.alias("weeks"))
