@@ -159,38 +159,61 @@ def packed_quantities(typed: DataFrame) -> DataFrame:
 
 
 def _week_sums(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Array:
-    """Sums per week: of a payload of digits only, or else of its fields as numbers."""
-    parts = [_sum_weeks(*(c.slice(i, 1000) for c in (payload, fields, weekday))) for i in range(0, len(payload), 1000)]
+    """Sums per week: of the fields as numbers where they are given, or else of a plain payload."""
+    parts = [_sum_weeks(*(c.slice(i, 500) for c in (payload, fields, weekday))) for i in range(0, len(payload), 500)]
     return pa.concat_arrays(parts)
 
 
+def _read_plain(payload: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All fields of payloads that hold digits, '-' and blanks only: their numbers, and which of them are numbers."""
+    text = np.frombuffer(b"".join(payload.cast(pa.binary()).to_pylist()), np.uint8).reshape(-1, FIELD_WIDTH)
+    digits = text - np.uint8(ord("0"))
+    numbers = digits[:, 0].astype(np.int32)
+    for i in range(1, FIELD_WIDTH):
+        numbers *= 10
+        numbers += digits[:, i]
+    known = np.ones(len(text), bool)
+    signed = np.flatnonzero((digits > 9).any(axis=1)) if digits.max(initial=0) > 9 else np.empty(0, np.int64)
+    if len(signed):
+        # Digits in one piece, right after the only '-' if there is one; all else is blank.
+        text, digits = text[signed], digits[signed]
+        digit, minus = digits <= 9, text == ord("-")
+        first, last = digit.argmax(axis=1), FIELD_WIDTH - 1 - digit[:, ::-1].argmax(axis=1)
+        before = minus[np.arange(len(text)), np.maximum(first - 1, 0)] & (first > 0)
+        known[signed] = digit.any(axis=1) & (last - first + 1 == digit.sum(axis=1)) & (minus.sum(axis=1) == before)
+        value = np.zeros(len(text), np.int32)
+        for i in range(FIELD_WIDTH):
+            value = np.where(digit[:, i], value * 10 + digits[:, i], value)
+        numbers[signed] = np.where(known[signed], np.where(before, -value, value), 0)
+    return numbers, known
+
+
 def _sum_weeks(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Array:
-    clean = payload.is_valid().to_numpy(zero_copy_only=False)
-    days = np.zeros((len(payload), HORIZON_DAYS, len(MEASURES)), np.int64)
-    known = np.ones(days.shape, np.int64)
-    text = "".join(payload.drop_null().to_pylist()).encode()
-    digits = np.frombuffer(text, np.uint8).reshape(-1, HORIZON_DAYS, len(MEASURES), FIELD_WIDTH) - ord("0")
-    numbers = np.zeros(digits.shape[:-1], np.int32)
-    for i in range(FIELD_WIDTH):
-        numbers = numbers * 10 + digits[..., i]
-    days[clean] = numbers
-    if not clean.all():
-        read = fields.drop_null().flatten()
-        days[~clean] = read.fill_null(0).to_numpy().reshape(-1, *days.shape[1:])
-        known[~clean] = read.is_valid().to_numpy(zero_copy_only=False).reshape(-1, *days.shape[1:])
+    plain = fields.is_null().to_numpy(zero_copy_only=False)
+    shape = (-1, HORIZON_DAYS, len(MEASURES))
+    days, known = (x.reshape(shape) for x in _read_plain(payload.filter(pa.array(plain))))
+    if not plain.all():
+        read, of_plain = fields.drop_null().flatten(), (days, known)
+        days, known = (np.zeros((len(payload), *shape[1:]), x.dtype) for x in of_plain)
+        days[plain], known[plain] = of_plain
+        days[~plain] = read.fill_null(0).to_numpy().reshape(shape)
+        known[~plain] = read.is_valid().to_numpy(zero_copy_only=False).reshape(shape)
 
     # Records that start on the same weekday have the same days in each week; without a date, all days are one week.
     first = weekday.fill_null(-1).to_numpy()
-    sums, counts = (np.zeros((len(payload), HORIZON_DAYS // 7 + 1, len(MEASURES)), np.int64) for _ in range(2))
+    sums = np.zeros((len(payload), HORIZON_DAYS // 7 + 1, len(MEASURES)), np.int64)
+    found = np.ones(sums.shape, bool)
     weeks = np.zeros(len(payload), np.int64)
+    complete = known.all()
     for day in np.unique(first):
         own = first == day
         starts = [0] if day < 0 else [0, *range(7 - day, HORIZON_DAYS, 7)]
         weeks[own] = len(starts)
-        sums[own, :len(starts)] = np.add.reduceat(days[own], starts, axis=1)
-        counts[own, :len(starts)] = np.add.reduceat(known[own], starts, axis=1)
+        sums[own, :len(starts)] = np.add.reduceat(days[own], starts, axis=1, dtype=np.int64)
+        if not complete:
+            found[own, :len(starts)] = np.logical_or.reduceat(known[own], starts, axis=1)
     used = np.arange(sums.shape[1]) < weeks[:, None]
-    sums, missing = sums[used], counts[used] == 0
+    sums, missing = sums[used], ~found[used]
     columns = [pa.array(sums[:, i], mask=missing[:, i]) for i in range(len(MEASURES))]
     offsets = pa.array(np.concatenate([[0], np.cumsum(weeks)]), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(QUANTITIES)))
@@ -199,14 +222,14 @@ def _sum_weeks(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Arr
 def packed_weeks(packed: DataFrame) -> DataFrame:
     """The weekly sums of each record in one array: ``monday`` of the first week (NULL without a date) and ``weeks``.
 
-    Payloads of digits only, the common case, are read in bulk; the strict
-    rule for numbers is applied to the fields of all others.
+    Full payloads of digits, '-' and blanks, which are nearly all, are read in
+    bulk; the strict rule for numbers is applied to the fields of all others.
     """
     padded = F.rpad(F.coalesce("payload", F.lit("")), PAYLOAD_LENGTH, PAD_CHAR)
     fields = F.regexp_extract_all(padded, F.lit(f"(?s)(.{{{FIELD_WIDTH}}})"), F.lit(1))
+    plain = F.coalesce(F.col("payload").rlike(f"\\A[0-9 -]{{{PAYLOAD_LENGTH}}}\\z"), F.lit(False))
     week_sums = F.arrow_udf(_week_sums, "array<struct<" + ", ".join(f"{q}: bigint" for q in QUANTITIES) + ">>")
-    sums = week_sums("_digits", F.when(F.col("_digits").isNull(), F.transform(fields, parse_number)), F.weekday("start_date"))
-    packed = packed.withColumn("_digits", F.when(all_digits(F.col("payload")), F.col("payload")))
+    sums = week_sums("payload", F.when(~plain, F.transform(fields, parse_number)), F.weekday("start_date"))
     return packed.select(*[c for c in PACKED_COLUMNS if c not in ("start_date", "payload")],
                          F.date_sub("start_date", F.weekday("start_date")).alias("monday"), sums.alias("weeks"))
 

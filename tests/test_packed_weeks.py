@@ -5,8 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+import pyarrow as pa
+
 from builders import no_known_carriers, payload, record, records_frame
+from demand_mart.functions.joins import join_tasks_for
 from demand_mart.operators import mart as M
+from demand_mart.operators.records import _read_plain
+from demand_mart.schemas import PAYLOAD_LENGTH
 
 
 def some_tables(spark):
@@ -14,7 +19,8 @@ def some_tables(spark):
     full = payload({0: (1, 2, 3, 4), 6: (5, 0, 7, 8), 216: (9, 9, 9, 9)})
     rows = [record(customer=f"C{i}", start=dt.date(2020, 12, 28) + dt.timedelta(days=i), slots={j: (j, 1, 2, 3) for j in range(217)}) for i in range(7)]
     rows += [record(customer="D1"), record(customer="D1", start=dt.date(2021, 1, 1)), record(customer="D2", start_date="99999999")]
-    texts = (None, "", full[:300], full + "9", "-000012" + full[7:], " 12    x" + full[8:], "é" * 7 + full[7:], "#" * 196 + full[196:])
+    texts = (None, "", full[:300], full + "9", "-000012" + full[7:], " 12    x" + full[8:], "é" * 7 + full[7:], "#" * 196 + full[196:],
+             "     -3  12   1-2    --00004" + full[28:], " -  5  -      4 -4 00 0000-1" + full[28:])
     rows += [record(customer=f"E{i}", payload=text) for i, text in enumerate(texts)]
     return M.tables_from_records(records_frame(spark, rows), no_known_carriers(spark))
 
@@ -36,3 +42,16 @@ def test_only_packed_records_are_shuffled(spark):
         plan = view(tables)._jdf.queryExecution().executedPlan().toString()
         after_unpacking = plan[:plan.index("Generate")]
         assert "Exchange hashpartitioning" not in after_unpacking
+
+
+def test_both_sides_of_a_join_are_dealt_once(spark):
+    """Fewer tasks than Spark's own number would have every packed record shuffled a second time."""
+    assert join_tasks_for(spark.range(10)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_signed_and_blank_fields_are_read_in_bulk():
+    """Fields made up for the test: a number has one piece of digits, at most a '-' right before it, and blanks around."""
+    fields = {"0000012": 12, "-000012": -12, "     -3": -3, "  12   ": 12, "1-2    ": None, "- 5    ": None, "4 4    ": None, "--00004": None, "5-     ": None, "       ": None}
+    text = "".join(fields).ljust(PAYLOAD_LENGTH, "0")
+    numbers, known = _read_plain(pa.array([text]))
+    assert [int(n) if k else None for n, k in zip(numbers, known)][:len(fields)] == list(fields.values())
