@@ -32,7 +32,7 @@ from demand_mart.operators import workdays as W
 from demand_mart.schemas import (
     APPLIED_LOADS_SCHEMA, CARRIER_SCHEMA, DAILY_SCHEMA, HEADER_SCHEMA, MART_COLUMNS, MART_LOADS_SCHEMA,
     MART_LOG_SCHEMA, MART_PARTITION, MART_SCHEMA, PACKED_SCHEMA, PARAMETER_SET_SCHEMA, PARAMS, PARTITION_LOG_SCHEMA, QUANTITIES,
-    RUN_PARTITION,
+    RUN_PARTITION, WEEKLY_RUN,
 )
 from demand_mart.sources import storage as S
 from demand_mart.sources.fixed_width import read_text_lines
@@ -256,6 +256,19 @@ def marks_of(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return RU.high_water_marks(mart_log(spark, wh))
 
 
+def _dealt_by_run(rows: DataFrame, headers: DataFrame, targets: DataFrame) -> DataFrame:
+    """Deal mart rows to tasks by run, large runs in several pieces.
+
+    The number of tasks follows the records behind the rows. Mart rows shrink
+    so much in a shuffle that tasks of a given size in bytes would hold more
+    rows than fit their memory when they are sorted by run.
+    """
+    own = targets.select(F.lit(WEEKLY_RUN).alias("run_type"), "plant", "run_ts")
+    tasks = tasks_for(headers.join(broadcast_if_small(own), own.columns, "left_semi"))
+    pieces = tasks // max(targets.count(), 1) + 1
+    return rows.repartition(tasks, *MART_PARTITION, F.pmod(F.hash("item_id"), F.lit(pieces)))
+
+
 def store_runs(spark: SparkSession, wh: Warehouse, tables: M.DemandTables, targets: DataFrame,
                before_log: Callable[[DataFrame], None] | None = None, only: bool = False) -> DataFrame:
     """Build the target runs and put them into the mart in one step; returns their stored rows.
@@ -267,7 +280,7 @@ def store_runs(spark: SparkSession, wh: Warehouse, tables: M.DemandTables, targe
     batch = uuid.uuid4().hex[:12]
     rows = M.mart_rows(tables, targets.select("plant", "run_ts"))
     folder = f"{wh.mart}/batch={batch}"
-    rows.hint("rebalance", *MART_PARTITION).write.partitionBy(*MART_PARTITION).parquet(folder)
+    _dealt_by_run(rows, tables.headers, targets).write.partitionBy(*MART_PARTITION).parquet(folder)
     stored = spark.read.schema(MART_SCHEMA).parquet(folder).select(*MART_COLUMNS)
     if before_log:
         before_log(stored)

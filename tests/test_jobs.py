@@ -175,3 +175,12 @@ def test_mart_stream_follows_respelled_carriers(spark):
     streamed = ST.mart_stream(spark, wh, folder, no_known_carriers(spark), "batch*.parquet")
     full = M.mart_rows(M.tables_from_records(records_frame(spark, rows), no_known_carriers(spark)))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_mart_rows_are_dealt_by_records_not_by_bytes(spark):
+    """A large run is stored by several tasks, however small its rows are when they are shuffled."""
+    headers = spark.range(20_000).selectExpr("'SY' AS run_type", "'08' AS plant", "timestamp_ntz'2021-01-02 02:00:00' AS run_ts")
+    targets = headers.limit(1).selectExpr("plant", "run_ts", "'02012021020000' AS run_stamp")
+    rows = spark.range(300).selectExpr("'08' AS plant", "'02012021020000' AS run_stamp", "concat('item', id) AS item_id")
+    used = J._dealt_by_run(rows, headers, targets).select(F.spark_partition_id().alias("task"))
+    assert used.count() == 300 and used.distinct().count() > 1
