@@ -203,9 +203,11 @@ def run_snapshot(tables: DemandTables, run_type: str | None = None, plant: str |
     keys = ("carrier_run_id", *RUN)
     header = cruns.select(*keys, F.struct(*described).alias("_header"))
     if "payload" in quantities.columns:
-        # Records meet their header while packed, and are unpacked afterwards.
+        # Records meet their header while packed and short, and are unpacked afterwards.
         tasks = join_tasks_for(quantities)
-        dealt = quantities.repartition(tasks, *keys).join(header.repartition(tasks, *keys), list(keys))
+        short = quantities.withColumn("payload", rec.short_payload(F.col("payload")))
+        dealt = (short.repartition(tasks, *keys).join(header.repartition(tasks, *keys), list(keys))
+                      .withColumn("payload", rec.full_payload(F.col("payload"))))
         daily = rec.daily_rows(dealt, (*keys, "run_stamp", "_header")).withColumn("daily_id", rec.daily_id())
     else:
         daily = quantities.join(header, list(keys))

@@ -23,6 +23,8 @@ from demand_mart.schemas import (
 
 # Pads a short payload; it is no digit, so a field the payload cuts off reads as NULL.
 PAD_CHAR = "#"
+# Stands for a day of zeros while payloads are moved.
+EMPTY_DAY = "z"
 
 
 def typed_records(raw: DataFrame) -> DataFrame:
@@ -158,6 +160,21 @@ def packed_quantities(typed: DataFrame) -> DataFrame:
     return typed.select(*PACKED_COLUMNS)
 
 
+def short_payload(payload: Column) -> Column:
+    """A payload with a letter for every 28 zeros in a row; :func:`full_payload` gives back the very same text.
+
+    The first sign says whether the letter stands for zeros: it doesn't in a defective payload that holds it itself.
+    """
+    short = F.regexp_replace(payload, F.lit("0" * SLOT_WIDTH), F.lit(EMPTY_DAY))
+    return F.when(payload.contains(EMPTY_DAY), F.concat(F.lit("="), payload)).otherwise(F.concat(F.lit("0"), short))
+
+
+def full_payload(short: Column) -> Column:
+    """The payload that :func:`short_payload` has shortened."""
+    text = F.substring(short, 2, 2**31 - 1)
+    return F.when(short.startswith("="), text).otherwise(F.replace(text, F.lit(EMPTY_DAY), F.lit("0" * SLOT_WIDTH)))
+
+
 def _week_sums(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Array:
     """Sums per week: of the fields as numbers where they are given, or else of a plain payload."""
     parts = [_sum_weeks(*(c.slice(i, 500) for c in (payload, fields, weekday))) for i in range(0, len(payload), 500)]

@@ -6,11 +6,12 @@ import datetime as dt
 from dataclasses import replace
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from builders import no_known_carriers, payload, record, records_frame
 from demand_mart.functions.joins import join_tasks_for
 from demand_mart.operators import mart as M
-from demand_mart.operators.records import _read_plain
+from demand_mart.operators.records import _read_plain, full_payload, short_payload
 from demand_mart.schemas import PAYLOAD_LENGTH
 
 
@@ -55,3 +56,12 @@ def test_signed_and_blank_fields_are_read_in_bulk():
     text = "".join(fields).ljust(PAYLOAD_LENGTH, "0")
     numbers, known = _read_plain(pa.array([text]))
     assert [int(n) if k else None for n, k in zip(numbers, known)][:len(fields)] == list(fields.values())
+
+
+def test_payloads_are_moved_short_and_come_back_unchanged(spark):
+    # Made-up payloads, some defective: letters, a prefix sign, line breaks, odd lengths.
+    texts = [payload({3: (12, 0, 1000, 5)}), payload(), "", "0" * 27, "=0000000", "0" * 30 + "z" + "0" * 30, "z", "0" * 60 + "\n0000", "-000012 ü", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, payload string")
+    short = rows.withColumn("payload", short_payload(F.col("payload"))).repartition(2, "i")
+    assert [r[1] for r in short.withColumn("payload", full_payload(F.col("payload"))).orderBy("i").collect()] == texts
+    assert max(len(r[1]) for r in short.where("i < 2").collect()) < PAYLOAD_LENGTH / 10
