@@ -22,9 +22,12 @@ def tasks_for(packed: DataFrame) -> int:
     return max(2, n // TASK_RECORDS + 1, min(packed.sparkSession.sparkContext.defaultParallelism, n // 500))
 
 
-def join_tasks_for(packed: DataFrame) -> int:
-    """In how many tasks to deal both sides of a join; Spark would deal them once more if they were fewer than its own number."""
-    return max(tasks_for(packed), int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def join_tasks_for(packed: DataFrame, tasks: int | None = None) -> int:
+    """In how many tasks to deal both sides of a join; Spark would deal them once more if they were fewer than its own number.
+
+    ``tasks`` is the result of :func:`tasks_for` where that is known, so that records aren't counted again.
+    """
+    return max(tasks or tasks_for(packed), int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def small_table(df: DataFrame) -> DataFrame:

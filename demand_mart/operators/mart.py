@@ -343,14 +343,15 @@ def mart_rows(tables: DemandTables, targets: DataFrame | None = None) -> DataFra
     cruns = carrier_runs(replace(tables, headers=prune_to_runs(tables.headers, needed))).join(needed, keys, "left_semi")
     item = ("item_id", "usage", "part_no", "demand_class", *PARAMS)
     quantities = _quantities_of(tables, needed, keys)
-    tasks, carrier_run = join_tasks_for(quantities), ["carrier_run_id", *RUN]
-    header = cruns.select(*carrier_run, *item).repartition(tasks, *carrier_run)
-    detail = (_packed_weeks(quantities).repartition(tasks, *carrier_run).join(header, carrier_run)
+    tasks, carrier_run = tasks_for(quantities), ["carrier_run_id", *RUN]
+    join_tasks = join_tasks_for(quantities, tasks)
+    header = cruns.select(*carrier_run, *item).repartition(join_tasks, *carrier_run)
+    detail = (_packed_weeks(quantities).repartition(join_tasks, *carrier_run).join(header, carrier_run)
                                        .select(*keys, *item, F.lit(False).alias("_opening"), "monday", "weeks"))
     balances = F.array(F.struct(*[F.col(c).cast("long").alias(q) for c, q in zip(CUMULATIVES, QUANTITIES)]))
     opening = cruns.select(*keys, *item, F.lit(True).alias("_opening"), F.lit(None).cast("date").alias("monday"), balances.alias("weeks"))
     # All that follows is within an item, so its rows are dealt here and only once.
-    rows = _unpack_weeks(detail.unionByName(opening).repartition(tasks_for(quantities), "plant", "item_id"))
+    rows = _unpack_weeks(detail.unionByName(opening).repartition(tasks, "plant", "item_id"))
 
     # Each run's carriers are added up before the run is copied to the targets it serves.
     cls = F.col("demand_class")

@@ -6,8 +6,11 @@ of four quantities packed into a 6,076-character payload.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ from demand_mart.schemas import (
 PAD_CHAR = "#"
 # Stands for a day of zeros while payloads are moved.
 EMPTY_DAY = "z"
+# What each digit of a field counts, and a field that is a number.
+PLACES = np.array([10**i for i in reversed(range(FIELD_WIDTH))], np.float64)
+NUMBER = re.compile(r" *(-?[0-9]+)(?:\r\n|\r|\n)? *")
 
 
 def typed_records(raw: DataFrame) -> DataFrame:
@@ -175,10 +181,9 @@ def full_payload(short: Column) -> Column:
     return F.when(short.startswith("="), text).otherwise(F.replace(text, F.lit(EMPTY_DAY), F.lit("0" * SLOT_WIDTH)))
 
 
-def _week_sums(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Array:
-    """Sums per week: of the fields as numbers where they are given, or else of a plain payload."""
-    parts = [_sum_weeks(*(c.slice(i, 500) for c in (payload, fields, weekday))) for i in range(0, len(payload), 500)]
-    return pa.concat_arrays(parts)
+def _week_sums(payload: pa.Array, weekday: pa.Array) -> pa.Array:
+    """The weekly sums of each payload, read in pieces of bounded size."""
+    return pa.concat_arrays([_sum_weeks(payload.slice(i, 500), weekday.slice(i, 500)) for i in range(0, len(payload), 500)])
 
 
 def _read_plain(payload: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -205,30 +210,60 @@ def _read_plain(payload: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, known
 
 
-def _sum_weeks(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Array:
-    plain = fields.is_null().to_numpy(zero_copy_only=False)
-    shape = (-1, HORIZON_DAYS, len(MEASURES))
-    days, known = (x.reshape(shape) for x in _read_plain(payload.filter(pa.array(plain))))
-    if not plain.all():
-        read, of_plain = fields.drop_null().flatten(), (days, known)
-        days, known = (np.zeros((len(payload), *shape[1:]), x.dtype) for x in of_plain)
-        days[plain], known[plain] = of_plain
-        days[~plain] = read.fill_null(0).to_numpy().reshape(shape)
-        known[~plain] = read.is_valid().to_numpy(zero_copy_only=False).reshape(shape)
+def _read_defective(payload: str | None) -> tuple[list[int], list[bool]]:
+    """All fields of any payload, by the rule of :func:`parse_number`; it lets a line break follow the digits."""
+    text = (payload or "")[:PAYLOAD_LENGTH].ljust(PAYLOAD_LENGTH, PAD_CHAR)
+    found = [NUMBER.fullmatch(text, i, i + FIELD_WIDTH) for i in range(0, PAYLOAD_LENGTH, FIELD_WIDTH)]
+    return [int(m[1]) if m else 0 for m in found], [m is not None for m in found]
+
+
+def _read_fields(payload: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All fields of any payloads by day: their numbers, and which of them are numbers."""
+    full = pc.equal(pc.binary_length(payload), PAYLOAD_LENGTH)
+    plain = pc.fill_null(pc.and_not(full, pc.match_substring_regex(payload, "[^0-9 -]")), False)
+    of_plain, defective = _read_plain(payload.filter(plain)), payload.filter(pc.invert(plain)).to_pylist()
+    plain, shape = plain.to_numpy(zero_copy_only=False), (-1, HORIZON_DAYS, len(MEASURES))
+    days, known = (np.zeros((len(payload), *shape[1:]), x.dtype) for x in of_plain)
+    days[plain], known[plain] = (x.reshape(shape) for x in of_plain)
+    if defective:
+        days[~plain], known[~plain] = (np.array(x).reshape(shape) for x in zip(*map(_read_defective, defective)))
+    return days, known
+
+
+def _week_starts(weekday: int) -> list[int]:
+    """The first day of each week of a record that starts on a weekday; without a date (-1), all days are one week."""
+    return [0] if weekday < 0 else [0, *range(7 - weekday, HORIZON_DAYS, 7)]
+
 
-    # Records that start on the same weekday have the same days in each week; without a date, all days are one week.
+def _by_week(days: np.ndarray, first: np.ndarray, add: np.ufunc, dtype: type) -> np.ndarray:
+    """Add up days; records that start on the same weekday have the same days in each week."""
+    weeks = np.zeros((len(days), HORIZON_DAYS // 7 + 1, days.shape[2]), dtype)
+    for day in np.unique(first):
+        own, starts = first == day, _week_starts(day)
+        weeks[own, :len(starts)] = add.reduceat(days[own], starts, axis=1, dtype=dtype)
+    return weeks
+
+
+def _sum_weeks(payload: pa.Array, weekday: pa.Array) -> pa.Array:
     first = weekday.fill_null(-1).to_numpy()
-    sums = np.zeros((len(payload), HORIZON_DAYS // 7 + 1, len(MEASURES)), np.int64)
+    clean = pc.fill_null(pc.equal(pc.binary_length(payload), PAYLOAD_LENGTH), False)
+    text = np.frombuffer(b"".join(payload.filter(clean).cast(pa.binary()).to_pylist()), np.uint8)
+    digits = text.reshape(-1, PAYLOAD_LENGTH) - np.uint8(ord("0"))
+    only_digits = digits.max(axis=1) <= 9
+    clean = clean.to_numpy(zero_copy_only=False).copy()
+    clean[clean] = only_digits
+
+    # Where all signs are digits, each place is added up before the places make a number.
+    places = _by_week(digits[only_digits].reshape(-1, HORIZON_DAYS, SLOT_WIDTH), first[clean], np.add, np.uint16)
+    sums = np.zeros((len(payload), places.shape[1], len(MEASURES)), np.int64)
     found = np.ones(sums.shape, bool)
-    weeks = np.zeros(len(payload), np.int64)
-    complete = known.all()
-    for day in np.unique(first):
-        own = first == day
-        starts = [0] if day < 0 else [0, *range(7 - day, HORIZON_DAYS, 7)]
-        weeks[own] = len(starts)
-        sums[own, :len(starts)] = np.add.reduceat(days[own], starts, axis=1, dtype=np.int64)
-        if not complete:
-            found[own, :len(starts)] = np.logical_or.reduceat(known[own], starts, axis=1)
+    sums[clean] = places.reshape(*places.shape[:2], len(MEASURES), FIELD_WIDTH).astype(np.float64) @ PLACES
+    if not clean.all():
+        days, known = _read_fields(payload.filter(pa.array(~clean)))
+        sums[~clean] = _by_week(days, first[~clean], np.add, np.int64)
+        found[~clean] = _by_week(known, first[~clean], np.logical_or, np.bool_)
+
+    weeks = np.array([len(_week_starts(day)) for day in range(-1, 7)])[first + 1]
     used = np.arange(sums.shape[1]) < weeks[:, None]
     sums, missing = sums[used], ~found[used]
     columns = [pa.array(sums[:, i], mask=missing[:, i]) for i in range(len(MEASURES))]
@@ -239,14 +274,11 @@ def _sum_weeks(payload: pa.Array, fields: pa.Array, weekday: pa.Array) -> pa.Arr
 def packed_weeks(packed: DataFrame) -> DataFrame:
     """The weekly sums of each record in one array: ``monday`` of the first week (NULL without a date) and ``weeks``.
 
-    Full payloads of digits, '-' and blanks, which are nearly all, are read in
-    bulk; the strict rule for numbers is applied to the fields of all others.
+    Payloads are read in bulk outside the JVM, which needn't look at their text. Only defective ones, which are few,
+    are read field by field.
     """
-    padded = F.rpad(F.coalesce("payload", F.lit("")), PAYLOAD_LENGTH, PAD_CHAR)
-    fields = F.regexp_extract_all(padded, F.lit(f"(?s)(.{{{FIELD_WIDTH}}})"), F.lit(1))
-    plain = F.coalesce(F.col("payload").rlike(f"\\A[0-9 -]{{{PAYLOAD_LENGTH}}}\\z"), F.lit(False))
     week_sums = F.arrow_udf(_week_sums, "array<struct<" + ", ".join(f"{q}: bigint" for q in QUANTITIES) + ">>")
-    sums = week_sums("payload", F.when(~plain, F.transform(fields, parse_number)), F.weekday("start_date"))
+    sums = week_sums("payload", F.weekday("start_date"))
     return packed.select(*[c for c in PACKED_COLUMNS if c not in ("start_date", "payload")],
                          F.date_sub("start_date", F.weekday("start_date")).alias("monday"), sums.alias("weeks"))
 

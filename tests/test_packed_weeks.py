@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from builders import no_known_carriers, payload, record, records_frame
+from demand_mart.functions.columns import parse_number
 from demand_mart.functions.joins import join_tasks_for
 from demand_mart.operators import mart as M
-from demand_mart.operators.records import _read_plain, full_payload, short_payload
-from demand_mart.schemas import PAYLOAD_LENGTH
+from demand_mart.operators.records import _read_defective, _read_plain, full_payload, packed_weeks, short_payload
+from demand_mart.schemas import FIELD_WIDTH, PAYLOAD_LENGTH
 
 
 def some_tables(spark):
@@ -58,6 +59,22 @@ def test_signed_and_blank_fields_are_read_in_bulk():
     assert [int(n) if k else None for n, k in zip(numbers, known)][:len(fields)] == list(fields.values())
 
 
+def test_weeks_are_read_without_matching_payloads_in_the_plan(spark):
+    """Matching each payload's 6,076 characters first took longer than reading its numbers."""
+    plan = packed_weeks(some_tables(spark).packed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "arrow" in plan.lower() or "_week_sums" in plan
+    assert "RLIKE" not in plan.upper() and "regexp_extract_all" not in plan
+
+
+def test_defective_fields_follow_the_rule_for_numbers(spark):
+    # Fields made up for the test: line breaks, tabs, other digits and separators.
+    texts = ["  12\n  ", "12\r\n", "12\r", "12\n\n", "\n12", "12\u2028", "12\u0085", "12\t", "\t12", "+12", "\u0661\u0662", "-12\n", "- 12", "--1", "1.5", "", "x", "é1", "12\n3", "12\x00"]
+    fields = [t.ljust(FIELD_WIDTH) for t in texts]
+    numbers, known = _read_defective("".join(fields))
+    rows = spark.createDataFrame(list(enumerate(fields)), "i int, t string").select("i", parse_number("t")).orderBy("i").collect()
+    assert [n if k else None for n, k in zip(numbers, known)][:len(fields)] == [r[1] for r in rows]
+
+
 def test_payloads_are_moved_short_and_come_back_unchanged(spark):
     # Made-up payloads, some defective: letters, a prefix sign, line breaks, odd lengths.
     texts = [payload({3: (12, 0, 1000, 5)}), payload(), "", "0" * 27, "=0000000", "0" * 30 + "z" + "0" * 30, "z", "0" * 60 + "\n0000", "-000012 ü", None]
