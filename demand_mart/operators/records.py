@@ -90,59 +90,17 @@ def load_times(current: DataFrame) -> DataFrame:
     return current.groupBy("run_type", "plant", "run_ts").agg(F.max(load_time()).alias("load_ts"))
 
 
-def payload_slots(payload: Column) -> Column:
-    """The 217 day slots of a payload, 28 characters each.
-
-    The payload is split once with a regular expression instead of cutting
-    868 substrings out of the whole string, whose cost grows with the square
-    of the horizon. A NULL or short payload is padded, so there are always
-    217 slots.
-    """
-    padded = F.rpad(F.coalesce(payload, F.lit("")), PAYLOAD_LENGTH, PAD_CHAR)
-    return F.regexp_extract_all(padded, F.lit(f"(?s)(.{{{SLOT_WIDTH}}})"), F.lit(1))
-
-
-def all_digits(payload: Column) -> Column:
-    """True for a full payload of digits only, the common case of a clean delivery.
-
-    Every field of such a payload is a plain unsigned number, so it can be
-    read with a cast alone; other payloads take the strict per-field check.
-    """
-    return F.coalesce(payload.rlike(f"^[0-9]{{{PAYLOAD_LENGTH}}}$"), F.lit(False))
-
-
-def read_field(text: Column, clean: Column) -> Column:
-    """A 7-character field as a number: a cast for clean payloads, else the strict rule."""
-    return F.when(clean, text.try_cast("int")).otherwise(parse_number(text))
-
-
-def slot_quantities(slot: Column, clean: Column) -> dict[str, Column]:
-    """The four quantities of one day slot: RA, EP, ZP8, WE."""
-    return {
-        f"qty_{m}": read_field(F.substring(slot, i * FIELD_WIDTH + 1, FIELD_WIDTH), clean)
-        for i, m in enumerate(MEASURES)
-    }
-
-
 def daily_rows(typed: DataFrame, keep=()) -> DataFrame:
     """Explode each record into its 217 days: ``day`` offset, ``demand_date`` and quantities.
 
     ``keep`` names the record columns carried to every day.
     """
-    # Record-level values are projected before the explode: next to a
-    # generator they would be evaluated once per generated day.
-    per_record = typed.select(
-        *keep, "start_date", all_digits(F.col("payload")).alias("_clean"),
-        payload_slots(F.col("payload")).alias("_slots"),
-    )
-    exploded = per_record.select(
-        *keep, "start_date", "_clean", F.posexplode("_slots").alias("day", "slot"),
-    )
-    return exploded.select(
-        *keep, "day",
-        F.date_add("start_date", F.col("day")).alias("demand_date"),
-        *[c.alias(n) for n, c in slot_quantities(F.col("slot"), F.col("_clean")).items()],
-    )
+    # Payloads are read before the explode: next to a generator they would be
+    # read once per generated day.
+    days = F.arrow_udf(_day_quantities, "array<struct<" + ", ".join(f"{q}: int" for q in QUANTITIES) + ">>")
+    per_record = typed.select(*keep, "start_date", days("payload").alias("_days"))
+    exploded = per_record.select(*keep, "start_date", F.posexplode("_days").alias("day", "_quantities"))
+    return exploded.select(*keep, "day", F.date_add("start_date", F.col("day")).alias("demand_date"), "_quantities.*")
 
 
 def daily_quantities(typed: DataFrame) -> DataFrame:
@@ -230,6 +188,17 @@ def _read_fields(payload: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return days, known
 
 
+def _day_quantities(payload: pa.Array) -> pa.Array:
+    """The four quantities of each payload's 217 days, read in pieces of bounded size."""
+    parts = []
+    for i in range(0, len(payload), 500):
+        days, known = _read_fields(payload.slice(i, 500))
+        columns = [pa.array(days[..., m].ravel(), mask=~known[..., m].ravel()) for m in range(len(MEASURES))]
+        offsets = pa.array(np.arange(len(days) + 1) * HORIZON_DAYS, pa.int32())
+        parts.append(pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(QUANTITIES))))
+    return pa.concat_arrays(parts)
+
+
 def _week_starts(weekday: int) -> list[int]:
     """The first day of each week of a record that starts on a weekday; without a date (-1), all days are one week."""
     return [0] if weekday < 0 else [0, *range(7 - weekday, HORIZON_DAYS, 7)]

@@ -12,7 +12,7 @@ from builders import no_known_carriers, payload, record, records_frame
 from demand_mart.functions.columns import parse_number
 from demand_mart.functions.joins import join_tasks_for
 from demand_mart.operators import mart as M
-from demand_mart.operators.records import _read_defective, _read_plain, full_payload, packed_weeks, short_payload
+from demand_mart.operators.records import _read_defective, _read_plain, daily_rows, full_payload, packed_weeks, short_payload
 from demand_mart.schemas import FIELD_WIDTH, PAYLOAD_LENGTH
 
 
@@ -66,6 +66,11 @@ def test_weeks_are_read_without_matching_payloads_in_the_plan(spark):
     assert "RLIKE" not in plan.upper() and "regexp_extract_all" not in plan
 
 
+def test_days_are_read_without_cutting_payloads_in_the_plan(spark):
+    plan = daily_rows(some_tables(spark).packed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan.upper() and "regexp_extract_all" not in plan
+
+
 def test_defective_fields_follow_the_rule_for_numbers(spark):
     # Fields made up for the test: line breaks, tabs, other digits and separators.
     texts = ["  12\n  ", "12\r\n", "12\r", "12\n\n", "\n12", "12\u2028", "12\u0085", "12\t", "\t12", "+12", "\u0661\u0662", "-12\n", "- 12", "--1", "1.5", "", "x", "é1", "12\n3", "12\x00"]
